@@ -98,8 +98,13 @@ def entries_to_map(entries) -> Column:
 
 
 def parse_line(c, pattern: str = FIELD_SEPARATOR) -> Column:
-    """Parse one record line into its attribute map (null for a null line)."""
-    return entries_to_map(entries_of_fields(split_fields(c, pattern)))
+    """Parse one record line into its attribute map (null for a null line).
+
+    The entries are bound once through a lambda variable: building the map
+    refers to them twice, and an inlined copy would re-parse the line for
+    every field when the optimizer pushes a filter on the map down.
+    """
+    return F.transform(F.array(entries_of_fields(split_fields(c, pattern))), entries_to_map)[0]
 
 
 def utf8_text(c) -> Column:

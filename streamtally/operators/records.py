@@ -37,12 +37,7 @@ def extract_entries(df: DataFrame, line: str = "line", out: str = "entries") ->
 
 def parse_records(df: DataFrame, line: str = "line", out: str = "attrs") -> DataFrame:
     """Add ``out``: the attribute map of each line, last repeated key winning."""
-    tmp = f"__{out}_entries"
-    return (
-        df.withColumn(tmp, TX.entries_of_fields(TX.split_fields(line)))
-        .withColumn(out, TX.entries_to_map(tmp))
-        .drop(tmp)
-    )
+    return df.withColumn(out, TX.parse_line(line))
 
 
 def attribute(attrs, key: str) -> Column:
@@ -82,3 +77,20 @@ def payload_records(
     if require_payload:
         return with_attribute(require_key(parsed, payload_key), payload_key, "payload", default=None)
     return with_attribute(parsed, payload_key, "payload", default="")
+
+
+def with_payload(
+    df: DataFrame, line: str = "line", payload_key: str = "data", require_payload: bool = True
+) -> DataFrame:
+    """Parse ``line`` into ``attrs`` and add ``payload`` without filtering rows.
+
+    With ``require_payload`` a record without the key gets a null payload
+    (exploding its tokens then yields no row); otherwise ``''``. A null line
+    gets a null payload either way. Skipping the filter keeps the parse from
+    being copied into a pushed-down predicate.
+    """
+    parsed = parse_records(df, line)
+    value = attribute("attrs", payload_key)
+    if not require_payload:
+        value = F.when(F.col(line).isNotNull(), F.coalesce(value, F.lit("")))
+    return parsed.withColumn("payload", value)

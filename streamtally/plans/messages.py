@@ -143,8 +143,8 @@ def topic_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _gateway_tokens(msgs: DataFrame) -> DataFrame:
-    recs = R.payload_records(msgs.select("partition", "offset", "timestamp", utf8_text("value").alias("line")))
-    recs = R.with_attribute(recs, "secondscounter", "tag").drop("attrs")
+    recs = R.with_payload(msgs.select("partition", "offset", "timestamp", utf8_text("value").alias("line")))
+    recs = R.with_attribute(recs, "secondscounter", "tag").drop("attrs", "line")
     return recs.select(
         "partition", "offset", "timestamp", "tag",
         F.posexplode(F.transform(split_spaces(F.col("payload")), ctl_trim)).alias("pos", "word"),

@@ -27,10 +27,10 @@ def payload_tokens(lines: DataFrame, tag_key: str | None = "secondscounter") ->
     Columns: the input's ``line_id, source, arrival_ts``, then ``pos, word``
     and, with ``tag_key``, ``tag`` (the record's value of that key or ``''``).
     """
-    recs = R.payload_records(lines.select("line_id", "source", "arrival_ts", "line"))
+    recs = R.with_payload(lines.select("line_id", "source", "arrival_ts", "line"))
     if tag_key:
         recs = R.with_attribute(recs, tag_key, "tag")
-    return TK.tokenize_trimmed(recs.drop("attrs"), "payload", "word", "pos")
+    return TK.tokenize_trimmed(recs.drop("attrs", "line"), "payload", "word", "pos")
 
 
 def plain_tokens(lines: DataFrame) -> DataFrame:
