@@ -35,17 +35,20 @@ def split_drop_trailing(c, pattern: str) -> Column:
     """Split ``c`` at regex ``pattern``, dropping trailing empty pieces.
 
     ``''`` gives ``['']``; input made only of separators gives ``[]``;
-    a null input gives null.
+    a null input gives null. The pieces are bound once through a lambda
+    variable so the split runs once per row.
     """
     s = as_col(c)
-    pieces = F.split(s, pattern, -1)
-    # 1-based position, counted from the end, of the last non-empty piece; 0 if none.
-    from_end = F.array_position(F.reverse(F.transform(pieces, lambda p: p != F.lit(""))), True)
-    return (
-        F.when(s == F.lit(""), F.array(F.lit("")))
-        .when(from_end == 0, F.array().cast("array<string>"))
-        .otherwise(F.slice(pieces, F.lit(1), F.size(pieces) - from_end + 1))
-    )
+
+    def keep_until_last_nonempty(pieces: Column) -> Column:
+        # 1-based position, counted from the end, of the last non-empty piece; 0 if none.
+        from_end = F.array_position(F.reverse(F.transform(pieces, lambda p: p != F.lit(""))), True)
+        return F.when(from_end == 0, F.array().cast("array<string>")).otherwise(
+            F.slice(pieces, F.lit(1), F.size(pieces) - from_end + 1)
+        )
+
+    trimmed = F.transform(F.array(F.split(s, pattern, -1)), keep_until_last_nonempty)[0]
+    return F.when(s == F.lit(""), F.array(F.lit(""))).otherwise(trimmed)
 
 
 def split_spaces(c) -> Column:

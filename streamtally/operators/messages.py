@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from streamtally.functions import avro_binary
 from streamtally.functions.text import utf8_text
+from streamtally.sources.tables import spread
 
 # The decoder runs in Python workers, which need not have this package
 # installed: its functions travel with the task by value.
@@ -126,7 +127,7 @@ def decode_avro(
             )
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
-    decoded = inp.mapInArrow(decode_batches, out_schema)
+    decoded = spread(inp).mapInArrow(decode_batches, out_schema)
     restore = {c: F.timestamp_micros(c) for c in ts_cols}
     restore.update({name: F.timestamp_millis(name) for name, kind in field_list if kind == "timestamp_millis"})
     return decoded.withColumns(restore) if restore else decoded

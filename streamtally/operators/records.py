@@ -23,21 +23,22 @@ from pyspark.sql import functions as F
 
 from streamtally.functions import text as TX
 from streamtally.functions.common import as_col
+from streamtally.sources.tables import spread
 
 
 def split_fields(df: DataFrame, line: str = "line", out: str = "fields") -> DataFrame:
     """Add ``out``: the trimmed fields of ``line`` (null for a null line)."""
-    return df.withColumn(out, TX.split_fields(line))
+    return spread(df).withColumn(out, TX.split_fields(line))
 
 
 def extract_entries(df: DataFrame, line: str = "line", out: str = "entries") -> DataFrame:
     """Add ``out``: ordered ``struct<key, value>`` entries of the valid fields."""
-    return df.withColumn(out, TX.entries_of_fields(TX.split_fields(line)))
+    return spread(df).withColumn(out, TX.entries_of_fields(TX.split_fields(line)))
 
 
 def parse_records(df: DataFrame, line: str = "line", out: str = "attrs") -> DataFrame:
     """Add ``out``: the attribute map of each line, last repeated key winning."""
-    return df.withColumn(out, TX.parse_line(line))
+    return spread(df).withColumn(out, TX.parse_line(line))
 
 
 def attribute(attrs, key: str) -> Column:

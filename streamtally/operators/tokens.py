@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions import text as TX
+from streamtally.sources.tables import spread
 
 
 def tokenize(df: DataFrame, col: str = "line", out: str = "token", pos: str = "pos") -> DataFrame:
@@ -19,13 +20,13 @@ def tokenize(df: DataFrame, col: str = "line", out: str = "token", pos: str = "p
     All input columns but ``col`` are kept. A null line gives no row.
     """
     keep = [c for c in df.columns if c != col]
-    return df.select(*keep, F.posexplode(TX.split_spaces(col)).alias(pos, out))
+    return spread(df).select(*keep, F.posexplode(TX.split_spaces(col)).alias(pos, out))
 
 
 def tokenize_trimmed(df: DataFrame, col: str = "payload", out: str = "word", pos: str = "pos") -> DataFrame:
     """One row per space-separated token of ``col``, each trimmed, with ``pos``."""
     keep = [c for c in df.columns if c != col]
-    return df.select(*keep, F.posexplode(F.transform(TX.split_spaces(col), TX.ctl_trim)).alias(pos, out))
+    return spread(df).select(*keep, F.posexplode(F.transform(TX.split_spaces(col), TX.ctl_trim)).alias(pos, out))
 
 
 def count_tokens(col: str = "line") -> F.Column:

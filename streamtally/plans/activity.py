@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from streamtally.functions import clock as CK
 from streamtally.operators import records as R
 from streamtally.operators import windows as W
+from streamtally.operators.counts import merge_copies
 from streamtally.operators.sequences import running_max
 from streamtally.plans import duck_sql as D
 from streamtally.sources.sinks import materialize
@@ -23,8 +24,9 @@ from streamtally.sources.tables import read_table
 MINSEC_PATTERN = r"^\[([0-5][0-9])\]\[([0-5][0-9])\.([0-9])\]$"
 
 
-def _distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "record_lines").dropDuplicates(["line_id"])
+def _distinct_lines(spark: SparkSession, folder: str, cols: tuple[str, ...]) -> DataFrame:
+    """Distinct landed lines (copies share line_id) projected to ``cols``."""
+    return merge_copies(read_table(spark, folder, "record_lines").select(*cols), ["line_id"])
 
 
 def _bucket(ts: str, micros: int) -> Column:
@@ -66,7 +68,7 @@ def burst_sessions(lines: DataFrame, gap_seconds: int = 30) -> DataFrame:
 
 def source_burst_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each gateway's bursts of lines separated by more than 30 s of silence."""
-    lines = R.parse_records(_distinct_lines(spark, folder).select("source", "arrival_ts", "line"))
+    lines = R.parse_records(_distinct_lines(spark, folder, ("line_id", "source", "arrival_ts", "line")))
     lines = lines.select("source", "arrival_ts", F.coalesce(F.map_contains_key("attrs", F.lit("data")),
                                                            F.lit(False)).alias("has_payload"))
     return burst_sessions(lines, 30)
@@ -102,7 +104,7 @@ def late_line_audit(spark: SparkSession, folder: str, lateness_seconds: int = 60
 
     The late lines are written to a quarantine table.
     """
-    lines = with_landing_high(_distinct_lines(spark, folder).select("line_id", "source", "arrival_ts"))
+    lines = with_landing_high(_distinct_lines(spark, folder, ("line_id", "source", "arrival_ts")))
     lag = F.unix_micros("high") - F.unix_micros("arrival_ts")
     late = lines.where(lag > lateness_seconds * 1_000_000).select("line_id", "source", "arrival_ts",
                                                                    lag.alias("lag_us"))
@@ -119,7 +121,7 @@ def late_row_drops(
     window whose end is not after that watermark, as Structured Streaming
     does for windowed aggregates in append mode.
     """
-    lines = with_landing_high(_distinct_lines(spark, folder).select("line_id", "arrival_ts"))
+    lines = with_landing_high(_distinct_lines(spark, folder, ("line_id", "arrival_ts")))
     windows = W.with_window(lines, "arrival_ts", size, slide)
     dropped = F.unix_micros("window_end") <= F.unix_micros("high") - delay_seconds * 1_000_000
     return windows.groupBy("window_start", "window_end").agg(
@@ -144,7 +146,7 @@ def send_lag_us(arrival_ts: str, label: str) -> Column:
 
 def counter_latency_profile(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Per source, approximate quantiles of the lag between a line's minsec stamp and its arrival."""
-    recs = R.parse_records(_distinct_lines(spark, folder).select("source", "arrival_ts", "line"))
+    recs = R.parse_records(_distinct_lines(spark, folder, ("line_id", "source", "arrival_ts", "line")))
     stamped = recs.select("source", "arrival_ts", R.attribute("attrs", "minsec").alias("minsec")).where(
         F.col("minsec").rlike(MINSEC_PATTERN)
     )
@@ -169,7 +171,7 @@ def source_stratified_sample(spark: SparkSession, folder: str, fraction: float =
     hashed = lines.withColumn("h", h).withColumn("u", u)
     least = hashed.groupBy("source").agg(F.min("h").alias("h_min"))
     picked = hashed.join(least, "source").where((F.col("u") < fraction) | (F.col("h") == F.col("h_min")))
-    return picked.dropDuplicates(["line_id"]).select("line_id", "source", "arrival_ts", "line")
+    return merge_copies(picked.select("line_id", "source", "arrival_ts", "line"), ["line_id"])
 
 
 # Reference SQL (DuckDB).

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions import clock as CK
+from streamtally.operators.counts import merge_copies
 from streamtally.plans.messages import decoded_metrics
 from streamtally.plans.words import payload_tokens
 from streamtally.sources.tables import read_table
@@ -25,7 +26,7 @@ MAD_TO_SIGMA = 1.4826
 def _valid_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Decodable metric records, redeliveries counted once."""
     d = decoded_metrics(spark, folder).where(F.col("reason").isNull())
-    return d.dropDuplicates(["topic", "partition", "offset"])
+    return merge_copies(d, ["topic", "partition", "offset"])
 
 
 def process_metric_clusters(spark: SparkSession, folder: str, k: int = 3, seed: int = 7) -> DataFrame:

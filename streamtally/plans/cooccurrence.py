@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import records as R
+from streamtally.operators.counts import merge_copies
 from streamtally.plans import duck_sql as D
 from streamtally.sources.sinks import new_run_dir
 from streamtally.sources.tables import read_table
@@ -26,7 +27,7 @@ from streamtally.functions.text import ctl_trim, split_spaces
 
 def record_words(lines: DataFrame) -> DataFrame:
     """``line_id, words``: sorted distinct non-empty payload words of each record."""
-    recs = R.payload_records(lines.dropDuplicates(["line_id"]).select("line_id", "line"))
+    recs = R.payload_records(merge_copies(lines.select("line_id", "line"), ["line_id"]))
     words = F.array_sort(F.array_distinct(F.filter(F.transform(split_spaces("payload"), ctl_trim), lambda w: w != "")))
     return recs.select("line_id", words.alias("words"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from streamtally.functions import clock as CK
 from streamtally.functions.text import ctl_trim, split_spaces, utf8_text
 from streamtally.operators import counts as C
+from streamtally.operators.counts import merge_copies
 from streamtally.operators import messages as M
 from streamtally.operators import records as R
 from streamtally.operators import tokens as TK
@@ -97,7 +98,8 @@ def string_topic_archive(
 
 def device_key_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and key: records, tombstones and first and last time."""
-    msgs = read_table(spark, folder, "string_messages").dropDuplicates(MESSAGE_ID)
+    msgs = merge_copies(read_table(spark, folder, "string_messages").select(*MESSAGE_ID, "key", "value", "timestamp"),
+                        MESSAGE_ID)
     return msgs.groupBy("topic", utf8_text("key").alias("key")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("n_null_values"),
@@ -108,11 +110,10 @@ def device_key_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_trail_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Daily word counts of the free-text audit topic."""
-    msgs = (
-        read_table(spark, folder, "string_messages")
-        .where((F.col("topic") == "audit-trail") & F.col("value").isNotNull())
-        .dropDuplicates(["partition", "offset"])
+    audit = read_table(spark, folder, "string_messages").where(
+        (F.col("topic") == "audit-trail") & F.col("value").isNotNull()
     )
+    msgs = merge_copies(audit.select("partition", "offset", "timestamp", "value"), ["partition", "offset"])
     lines = msgs.select(CK.utc_date("timestamp").alias("day"), utf8_text("value").alias("line"))
     return C.count_by(TK.tokenize(lines, "line", "word", "pos"), ["day", "word"])
 

@@ -21,13 +21,17 @@ from streamtally.sources.sinks import materialize, new_run_dir, write_text
 from streamtally.sources.tables import read_table
 
 
-def payload_tokens(lines: DataFrame, tag_key: str | None = "secondscounter") -> DataFrame:
+def payload_tokens(
+    lines: DataFrame, tag_key: str | None = "secondscounter", require_payload: bool = True
+) -> DataFrame:
     """Trimmed payload tokens of records holding ``data``.
 
     Columns: the input's ``line_id, source, arrival_ts``, then ``pos, word``
     and, with ``tag_key``, ``tag`` (the record's value of that key or ``''``).
+    Without ``require_payload`` a record lacking ``data`` counts once as the
+    empty word.
     """
-    recs = R.with_payload(lines.select("line_id", "source", "arrival_ts", "line"))
+    recs = R.with_payload(lines.select("line_id", "source", "arrival_ts", "line"), require_payload=require_payload)
     if tag_key:
         recs = R.with_attribute(recs, tag_key, "tag")
     return TK.tokenize_trimmed(recs.drop("attrs", "line"), "payload", "word", "pos")
@@ -73,9 +77,10 @@ def source_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return C.count_by(_record_tokens(spark, folder, None), ["source", "word"])
 
 
-def tagged_payload_counts(lines: DataFrame, tag_key: str = "key1") -> DataFrame:
+def tagged_payload_counts(lines: DataFrame, tag_key: str = "key1", require_payload: bool = True) -> DataFrame:
     """Whole-table payload word counts with the ``tag_key`` tag of every occurrence."""
-    return C.count_with_tags(payload_tokens(lines, tag_key), ["word"], "tag", ("line_id", "pos"))
+    toks = payload_tokens(lines, tag_key, require_payload)
+    return C.count_with_tags(toks, ["word"], "tag", ("line_id", "pos"))
 
 
 def tagged_word_count(spark: SparkSession, folder: str) -> DataFrame:

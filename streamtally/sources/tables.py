@@ -100,21 +100,21 @@ def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster when it has fewer partitions than cores.
 
     A landed file written as one Parquet row group scans as a single task,
-    which would run every later narrow step (parsing, tokenising) on one
-    core. Tables of many files or row groups already scan in parallel and
-    are returned unchanged, so no shuffle is added at scale.
+    which would run every later narrow step (parsing, tokenising, decoding)
+    on one core. Operators call this right before such CPU-heavy steps, after
+    filters and projections, so only the needed rows and columns move.
+    Tables of many files or row groups already scan in parallel and are
+    returned unchanged, so no shuffle is added at scale; streams are left
+    as they are.
     """
+    if df.isStreaming:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = True) -> DataFrame:
-    """Read landed table ``name`` from ``folder`` with its declared schema.
-
-    With ``spread_rows`` a table that scans as fewer tasks than cores is
-    spread out first (see :func:`spread`).
-    """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    return spread(df) if spread_rows else df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read landed table ``name`` from ``folder`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
