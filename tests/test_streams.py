@@ -27,8 +27,11 @@ def _split_table(src_folder: str, name: str, parts: int, dest: str, upto: int |
 def _drop_last_commit(work: str) -> None:
     """Forget the last committed batch so a restart replays it."""
     commits = os.path.join(work, "checkpoint", "commits")
-    last = sorted(f for f in os.listdir(commits) if f.isdigit())[-1]
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
     os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
 
 
 @pytest.mark.parametrize(
