@@ -45,12 +45,10 @@ def count_with_tags(
 def merge_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep one row per ``key`` where rows sharing a key are full copies.
 
-    ``distinct`` over the projected columns (which must include the key)
-    plans as a hash aggregate on the row, combined map-side before the
-    shuffle, where ``dropDuplicates(key)`` would sort to pick string or
-    binary values.
+    Only the key is hashed and compared (``dropDuplicates``); hashing whole
+    rows would compare long lines and payloads, which measured slower.
     """
     missing = [k for k in key if k not in df.columns]
     if missing:
         raise ValueError(f"merge_copies needs the key columns {missing}")
-    return df.distinct()
+    return df.dropDuplicates(list(key))

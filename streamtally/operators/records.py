@@ -37,8 +37,14 @@ def extract_entries(df: DataFrame, line: str = "line", out: str = "entries") ->
 
 
 def parse_records(df: DataFrame, line: str = "line", out: str = "attrs") -> DataFrame:
-    """Add ``out``: the attribute map of each line, last repeated key winning."""
-    return spread(df).withColumn(out, TX.parse_line(line))
+    """Add ``out``: the attribute map of each line, last repeated key winning.
+
+    The map comes out of a one-element ``explode``: a filter on a generated
+    column cannot be pushed below the generator, so later filters on the map
+    (such as requiring a key) never copy the parse into a second place.
+    """
+    keep = [c for c in df.columns if c != out]
+    return spread(df).select(*keep, F.explode(F.array(TX.parse_line(line))).alias(out))
 
 
 def attribute(attrs, key: str) -> Column:

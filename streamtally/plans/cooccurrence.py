@@ -27,21 +27,24 @@ from streamtally.functions.text import ctl_trim, split_spaces
 
 def record_words(lines: DataFrame) -> DataFrame:
     """``line_id, words``: sorted distinct non-empty payload words of each record."""
-    recs = R.payload_records(merge_copies(lines.select("line_id", "line"), ["line_id"]))
+    recs = R.with_payload(merge_copies(lines.select("line_id", "line"), ["line_id"]))
     words = F.array_sort(F.array_distinct(F.filter(F.transform(split_spaces("payload"), ctl_trim), lambda w: w != "")))
+    # Records without a payload get null words and are dropped by the size test of the pairing step.
     return recs.select("line_id", words.alias("words"))
 
 
 def word_pairs(records: DataFrame, max_words: int = 50, min_records: int = 2) -> DataFrame:
-    """Unordered word pairs (``word_a < word_b``) and the number of records holding both."""
+    """Unordered word pairs (``word_a < word_b``) and the number of records holding both.
+
+    Each record's sorted words are exploded with their position, then each
+    word is paired with the words after it by a second explode; both steps
+    stay in generated code, and the pair counts combine map-side.
+    """
     w = F.col("words")
-    pairs = F.flatten(
-        F.transform(w, lambda x, i: F.transform(F.slice(w, i + 2, F.size(w)), lambda y: F.struct(x.alias("a"), y.alias("b"))))
-    )
-    exploded = records.where(F.size(w).between(2, max_words)).select(F.explode(pairs).alias("p"))
-    counts = exploded.groupBy(F.col("p.a").alias("word_a"), F.col("p.b").alias("word_b")).agg(
-        F.count(F.lit(1)).alias("n_records")
-    )
+    kept = records.where(w.isNotNull() & F.size(w).between(2, max_words))
+    firsts = kept.select("words", F.posexplode("words").alias("i", "word_a"))
+    pairs = firsts.select("word_a", F.explode(F.slice("words", F.col("i") + 2, F.size("words"))).alias("word_b"))
+    counts = pairs.groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("n_records"))
     return counts.where(F.col("n_records") >= min_records)
 
 
