@@ -156,22 +156,42 @@ def counter_latency_profile(spark: SparkSession, folder: str, accuracy: int = 10
     return agg.select("source", "n", *[F.col("q")[i].alias(n) for i, n in enumerate(["lag_p50", "lag_p90", "lag_p99"])])
 
 
-def source_stratified_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """About ``fraction`` of each source's distinct lines, at least one per source.
-
-    A line is kept when a hash of its id (and ``seed``) falls below
-    ``fraction``, so the choice is repeatable and needs no shuffle; the line
-    with the least hash of every source is added, so no source is left out.
-    Copies of a line share its id, so the sample is deduplicated after
-    sampling rather than before.
+def source_stratified_sample(
+    spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42, buckets: int = 1024
+) -> DataFrame:
+    """Exactly ``max(1, round(m * fraction))`` distinct lines of every source of ``m`` lines.
+
+    Lines are ordered within their source by a hash of their id (repeatable,
+    and unrelated to content). The hash also picks one of ``buckets``
+    buckets; counting lines per source and bucket and chaining those counts
+    per source (one row per bucket) shows which buckets are taken whole and
+    which single bucket per source is cut, and only that bucket is ranked.
+    A hot source is therefore never sorted whole.
     """
-    lines = read_table(spark, folder, "record_lines")
+    lines = merge_copies(
+        read_table(spark, folder, "record_lines").select("line_id", "source", "arrival_ts", "line"), ["line_id"]
+    )
     h = F.xxhash64(F.col("line_id"), F.lit(seed))
-    u = F.pmod(h, F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
-    hashed = lines.withColumn("h", h).withColumn("u", u)
-    least = hashed.groupBy("source").agg(F.min("h").alias("h_min"))
-    picked = hashed.join(least, "source").where((F.col("u") < fraction) | (F.col("h") == F.col("h_min")))
-    return merge_copies(picked.select("line_id", "source", "arrival_ts", "line"), ["line_id"])
+    hashed = lines.withColumn("h", h).withColumn("bucket", F.pmod(F.col("h"), F.lit(buckets)))
+    per_bucket = hashed.groupBy("source", "bucket").agg(F.count(F.lit(1)).alias("n_bucket"))
+    chain = Window.partitionBy("source").orderBy("bucket")
+    per_bucket = per_bucket.select(
+        "source", "bucket", "n_bucket",
+        F.coalesce(F.sum("n_bucket").over(chain.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.sum("n_bucket").over(Window.partitionBy("source")).alias("m"),
+    )
+    want = F.greatest(F.lit(1), F.round(F.col("m") * F.lit(fraction)).cast("long"))
+    taken = per_bucket.where(F.col("before") < want).select(
+        "source", "bucket", "n_bucket", F.least(F.col("n_bucket"), want - F.col("before")).alias("take")
+    )
+    joined = hashed.join(taken, ["source", "bucket"])
+    whole = joined.where(F.col("take") == F.col("n_bucket"))
+    cut = joined.where(F.col("take") < F.col("n_bucket"))
+    ranked = cut.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("source", "bucket").orderBy("h", "line_id"))
+    ).where(F.col("rank") <= F.col("take"))
+    cols = ["line_id", "source", "arrival_ts", "line"]
+    return whole.select(*cols).unionByName(ranked.select(*cols))
 
 
 # Reference SQL (DuckDB).
