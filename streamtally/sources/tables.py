@@ -107,7 +107,7 @@ def spread(df: DataFrame) -> DataFrame:
     returned unchanged, so no shuffle is added at scale; streams are left
     as they are.
     """
-    if df.isStreaming:
+    if df.isStreaming or _has_exchange(df):
         return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
@@ -115,6 +115,21 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Logical operators whose output is already spread by a shuffle.
+_SHUFFLING = ("Aggregate", "Join", "Repartition", "Window", "Sort", "Deduplicate", "Expand", "Union")
+
+
+def _has_exchange(df: DataFrame) -> bool:
+    """Whether ``df`` already passes a shuffle (or unions several inputs).
+
+    Asking such a frame for its partition count would run its shuffle
+    stages under adaptive execution; its partitions follow the shuffle
+    setting anyway.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return any(op in plan for op in _SHUFFLING)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read landed table ``name`` from ``folder`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
