@@ -98,6 +98,12 @@ def render_tuple_text(df: DataFrame) -> DataFrame:
     return df.select("word", text.alias("text"))
 
 
+def render_count_text(df: DataFrame) -> DataFrame:
+    """``(word,n)`` for each plain count row."""
+    return df.select("word", F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("n").cast("string"), F.lit(")"))
+                     .alias("text"))
+
+
 def render_result_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Tagged word counts rendered as tuple text and written as a text folder."""
     rendered = render_tuple_text(tagged_payload_counts(read_table(spark, folder, "record_lines"), "key1"))

@@ -124,6 +124,16 @@ def run_foreach(
     return _await(_trigger(w, processing_time).start(), processing_time)
 
 
+def run_console_preview(df: DataFrame, rows: int = 10, processing_time: str | None = "2 seconds",
+                        output_mode: str = "append") -> StreamingQuery:
+    """Print the first ``rows`` records of every micro-batch to the driver's console.
+
+    Meant for watching a live stream; the query keeps running until stopped.
+    """
+    w = df.writeStream.format("console").option("numRows", rows).option("truncate", False).outputMode(output_mode)
+    return _trigger(w, processing_time).start()
+
+
 def with_arrival_time(df: DataFrame, name: str = "arrival") -> DataFrame:
     """Stamp rows with the processing time of their micro-batch (constant within a batch)."""
     return df.withColumn(name, F.current_timestamp())

@@ -98,3 +98,18 @@ def test_delay_forms(spark):
     assert {k for k, v in got.items() if v[0]} == {"1.75s", "0s", "10s"}
     assert str(got["1.75s"][1]) == "1.750000"
     assert all(v[1] is None for k, v in got.items() if not v[0])
+
+
+def test_text_files_and_tuple_text(spark, scratch):
+    import os
+
+    path = os.path.join(scratch, "lines")
+    os.makedirs(path)
+    with open(os.path.join(path, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("This is a test\nThis is anothet test\n")
+    from streamtally.sources.text import read_text_lines
+
+    lines = read_text_lines(spark, path)
+    counts = words.C.count_by(words.plain_tokens(lines).withColumnRenamed("token", "word"), ["word"])
+    text = {r.text for r in words.render_count_text(counts).collect()}
+    assert text == {"(This,2)", "(is,2)", "(test,2)", "(a,1)", "(anothet,1)"}

@@ -115,3 +115,35 @@ def test_preview_keeps_ten_per_batch(spark, odd):
     out = messages.batch_preview(spark, src, max_files_per_trigger=1)
     per_batch = {r.batch_id: r["count"] for r in out.groupBy("batch_id").count().collect()}
     assert per_batch == {0: 10, 1: 10, 2: 10}
+
+
+def test_watermark_closes_windows_in_order(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    folder = os.path.join(scratch, "landing")
+    table_dir = os.path.join(folder, "text_lines.parquet")
+    os.makedirs(table_dir)
+    work = tempfile.mkdtemp(prefix="stream-run-")
+    schema = pa.schema([("line_id", pa.int64()), ("source", pa.string()),
+                        ("arrival_ts", pa.timestamp("us", tz="UTC")), ("line", pa.string())])
+
+    def land(name, seconds, words):
+        ts = t0 + dt.timedelta(seconds=seconds)
+        rows = {"line_id": list(range(len(words))), "source": ["t"] * len(words), "arrival_ts": [ts] * len(words),
+                "line": words}
+        pq.write_table(pa.table(rows, schema=schema), os.path.join(table_dir, name))
+
+    for i, (sec, ids) in enumerate([(1, range(1, 7)), (4, range(7, 10)), (7, range(10, 14)), (10, range(14, 16))]):
+        land(f"part-{i}.parquet", sec, [str(x) for x in ids])
+        streams.watermarked_word_counts(spark, folder, "15 seconds", "3 seconds", work=work)
+    assert streams.watermarked_word_counts(spark, folder, "15 seconds", "3 seconds", work=work).count() == 28
+    land("part-4.parquet", 100, ["heartbeat"])
+    streams.watermarked_word_counts(spark, folder, "15 seconds", "3 seconds", work=work)
+    out = streams.watermarked_word_counts(spark, folder, "15 seconds", "3 seconds", work=work)
+    assert out.where("word <> 'heartbeat'").count() == 75
+    land("part-5.parquet", 1, ["late"])
+    out = streams.watermarked_word_counts(spark, folder, "15 seconds", "3 seconds", work=work)
+    assert out.where("word = 'late'").count() == 0
