@@ -173,3 +173,16 @@ def render_double(c) -> F.Column:
     fixed = _java_style(shortest, col)
     finite = ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))
     return F.when(finite & (F.length(sig) >= 16), F.coalesce(fixed, text)).otherwise(text)
+
+
+def project_as_strings(df: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Project decoded fields as text: strings as they are, integers in plain
+    decimal, doubles as shortest round-trip digits (see :func:`render_double`)."""
+    cols = []
+    for name in fields:
+        dtype = df.schema[name].dataType
+        if isinstance(dtype, (T.DoubleType, T.FloatType)):
+            cols.append(render_double(name).alias(name))
+        else:
+            cols.append(F.col(name).cast("string").alias(name))
+    return df.select(*keep, *cols)

@@ -32,3 +32,14 @@ def tokenize_trimmed(df: DataFrame, col: str = "payload", out: str = "word", pos
 def count_tokens(col: str = "line") -> F.Column:
     """Number of space-separated tokens of a line, without expanding it."""
     return F.size(TX.split_spaces(col))
+
+
+def tokenize_tagged(
+    df: DataFrame, payload: str = "payload", tag: str = "tag", out: str = "word", pos: str = "pos"
+) -> DataFrame:
+    """One row per trimmed payload token, carrying the record's ``tag`` (``''`` when null).
+
+    A null payload gives no row, so records without a payload drop out here.
+    """
+    tagged = df.withColumn(tag, F.coalesce(F.col(tag), F.lit("")))
+    return tokenize_trimmed(tagged, payload, out, pos)

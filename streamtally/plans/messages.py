@@ -240,17 +240,14 @@ def avro_key_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     ).select("partition", "offset", "key_name", "javaprocessname")
 
 
+# The process-metric fields shown as text, in output order.
+METRIC_TEXT_FIELDS = ("javaprocessname", "processid", "cpuconsumed", "memoryconsumed")
+
+
 def metric_strings(d: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The four metric fields as text, null for undecodable records."""
-    return d.select(
-        "partition",
-        "offset",
-        F.col("javaprocessname"),
-        F.col("processid").cast("string").alias("processid"),
-        M.render_double("cpuconsumed").alias("cpuconsumed"),
-        F.col("memoryconsumed").cast("string").alias("memoryconsumed"),
-        *extra,
-    )
+    out = M.project_as_strings(d, METRIC_TEXT_FIELDS, keep=("partition", "offset"))
+    return out.select(*out.columns, *[d[c] for c in extra]) if extra else out
 
 
 def avro_process_metrics(

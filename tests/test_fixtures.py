@@ -113,3 +113,18 @@ def test_text_files_and_tuple_text(spark, scratch):
     counts = words.C.count_by(words.plain_tokens(lines).withColumnRenamed("token", "word"), ["word"])
     text = {r.text for r in words.render_count_text(counts).collect()}
     assert text == {"(This,2)", "(is,2)", "(test,2)", "(a,1)", "(anothet,1)"}
+
+
+def test_operator_helpers(spark):
+    from streamtally.operators import messages as M
+    from streamtally.operators import tokens as TK
+
+    df = spark.createDataFrame([(1, " a\tb  c ", None), (2, None, "t")], "line_id long, payload string, tag string")
+    toks = sorted((r.line_id, r.pos, r.word, r.tag) for r in TK.tokenize_tagged(df).collect())
+    assert toks == [(1, 0, "", ""), (1, 1, "a\tb", ""), (1, 2, "", ""), (1, 3, "c", "")]
+    vals = spark.createDataFrame([("p", 7, 12.5, 2048)], "name string, pid int, cpu double, mem long")
+    row = M.project_as_strings(vals, ["name", "pid", "cpu", "mem"]).first()
+    assert tuple(row) == ("p", "7", "12.5", "2048")
+    ts = spark.createDataFrame([(T0,), (T0 + dt.timedelta(seconds=7.55),)], "ts timestamp")
+    got = sorted(str(r.elapsed) for r in TL.with_elapsed(ts, "ts").collect())
+    assert got == ["0.0", "7.5"]
