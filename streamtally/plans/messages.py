@@ -246,8 +246,8 @@ METRIC_TEXT_FIELDS = ("javaprocessname", "processid", "cpuconsumed", "memorycons
 
 def metric_strings(d: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The four metric fields as text, null for undecodable records."""
-    out = M.project_as_strings(d, METRIC_TEXT_FIELDS, keep=("partition", "offset"))
-    return out.select(*out.columns, *[d[c] for c in extra]) if extra else out
+    out = M.project_as_strings(d, METRIC_TEXT_FIELDS, keep=("partition", "offset", *extra))
+    return out.select("partition", "offset", *METRIC_TEXT_FIELDS, *extra)
 
 
 def avro_process_metrics(
