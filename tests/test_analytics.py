@@ -130,3 +130,36 @@ def test_word_rate_flags_against_brute_force(spark, odd):
             expected.add((w, h))
     got = {(r.word, _us(r.hour_start) // 3_600_000_000) for r in anomalies.word_rate_anomalies(spark, odd).collect()}
     assert got == expected
+
+
+def test_counter_latency_rank_bounds(spark, odd):
+    import re
+
+    from tests.test_parsing import model_map
+
+    lags = defaultdict(list)
+    seen = set()
+    for r in _lines(spark, odd, "record_lines"):
+        if r.line is None or r.line_id in seen:
+            continue
+        seen.add(r.line_id)
+        label = model_map(r.line).get("minsec")
+        m = re.fullmatch(r"\[([0-5][0-9])\]\[([0-5][0-9])\.([0-9])\]", label or "")
+        if not m:
+            continue
+        start = (int(m[1]) * 60 + int(m[2])) * 1_000_000 + int(m[3]) * 100_000
+        in_hour = _us(r.arrival_ts) % 3_600_000_000
+        if start <= in_hour < start + 100_000:
+            lag = 0
+        elif in_hour >= start + 100_000:
+            lag = in_hour - (start + 99_999)
+        else:
+            lag = in_hour + 3_600_000_000 - (start + 99_999)
+        lags[r.source].append(lag / 1e6)
+    got = {r.source: r for r in activity.counter_latency_profile(spark, odd).collect()}
+    assert set(got) == set(lags)
+    for src, vals in lags.items():
+        assert got[src].n == len(vals)
+        assert all(0 <= v <= 3600 for v in vals)
+        for q, name in [(0.5, "lag_p50"), (0.9, "lag_p90"), (0.99, "lag_p99")]:
+            assert _rank_ok(vals, q, got[src][name]), (src, name)
