@@ -21,6 +21,7 @@ def _records(spark, lines):
 
 
 def test_tagged_count_of_three_records(spark):
+    # Three key/value records made up for the test, one without a payload.
     df = _records(spark, ["data=first data || key1=r1v1 || key2=", "data=second data || key1=r2v1 || key2=r2v2",
                           "key1=r3v1"])
     got = {r.word: (r.n, list(r.tags)) for r in words.tagged_payload_counts(df, "key1").collect()}
@@ -54,6 +55,7 @@ def test_sliding_word_count_transcript(spark):
 
 
 def _feeder(spark):
+    # A six-step script and a one-step script made up for the test.
     scripts = spark.createDataFrame(
         [("s1", "simple", ["minsec", "secondscounter"], "loopmode", T0),
          ("s2", "simple", ["secondscounter"], "loopmode", T0)],

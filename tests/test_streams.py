@@ -136,6 +136,7 @@ def test_watermark_closes_windows_in_order(spark, scratch):
                 "line": words}
         pq.write_table(pa.table(rows, schema=schema), os.path.join(table_dir, name))
 
+    # Fifteen one-word lines landed in four batches, then a heartbeat and a late line, made up for the test.
     for i, (sec, ids) in enumerate([(1, range(1, 7)), (4, range(7, 10)), (7, range(10, 14)), (10, range(14, 16))]):
         land(f"part-{i}.parquet", sec, [str(x) for x in ids])
         streams.watermarked_word_counts(spark, folder, "15 seconds", "3 seconds", work=work)
@@ -147,3 +148,20 @@ def test_watermark_closes_windows_in_order(spark, scratch):
     land("part-5.parquet", 1, ["late"])
     out = streams.watermarked_word_counts(spark, folder, "15 seconds", "3 seconds", work=work)
     assert out.where("word = 'late'").count() == 0
+
+
+def test_text_file_stream_stamps_arrival(spark, scratch):
+    from streamtally.sources.text import stream_text_lines
+    from streamtally.streaming import runner as S
+
+    landing = os.path.join(scratch, "text")
+    os.makedirs(landing)
+    # Two small text files made up for the test.
+    for i, body in enumerate(["a b\nc\n", "d  e\n\n"]):
+        with open(os.path.join(landing, f"f{i}.txt"), "w", encoding="utf-8") as fh:
+            fh.write(body)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    S.run_append(stream_text_lines(spark, landing, max_files_per_trigger=1), out, ckpt)
+    rows = spark.read.parquet(out).collect()
+    assert sorted(r.line for r in rows) == ["", "a b", "c", "d  e"]
+    assert all(r.arrival_ts is not None and r.source.endswith(".txt") for r in rows)
