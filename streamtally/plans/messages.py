@@ -172,10 +172,14 @@ def topic_tagged_word_count(
                        F.col("tag").alias("tag"))
         return toks.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("n"), F.collect_list(occ).alias("occ"))
 
-    S.run_partials(msgs, per_batch, out, ckpt)
-    return S.read_partials(spark, out).groupBy("window_start", "word").agg(
-        F.sum("n").cast("long").alias("n"),
-        F.sort_array(F.flatten(F.collect_list("occ"))).getField("tag").alias("tags"),
+    def merge(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("window_start", "word").agg(
+            F.sum("n").cast("long").alias("n"), F.flatten(F.collect_list("occ")).alias("occ")
+        )
+
+    S.run_partials(msgs, per_batch, out, ckpt, merge=merge)
+    return merge(S.read_partials(spark, out)).select(
+        "window_start", "word", "n", F.sort_array("occ").getField("tag").alias("tags")
     )
 
 
@@ -201,10 +205,12 @@ def device_status_latest(
         row = F.struct("timestamp", "partition", "offset", "status", "temp", "fw")
         return recs.groupBy("device").agg(F.max_by(row, order).alias("r"))
 
-    S.run_partials(msgs, per_batch, out, ckpt)
-    latest = S.read_partials(spark, out).groupBy("device").agg(
-        F.max_by("r", F.struct("r.timestamp", "r.partition", "r.offset")).alias("r")
-    )
+    def merge(partials: DataFrame) -> DataFrame:
+        latest = F.max_by("r", F.struct("r.timestamp", "r.partition", "r.offset"))
+        return partials.groupBy("device").agg(latest.alias("r"))
+
+    S.run_partials(msgs, per_batch, out, ckpt, merge=merge)
+    latest = merge(S.read_partials(spark, out))
     return latest.select("device", F.col("r.timestamp").alias("last_ts"), "r.status", "r.temp", "r.fw")
 
 
@@ -304,14 +310,17 @@ def process_metric_latest(
         d = M.decode_avro(batch, registry).where(F.col("reason").isNull())
         return d.groupBy("javaprocessname").agg(F.max_by(row, order).alias("r"), F.count(F.lit(1)).alias("n"))
 
-    S.run_partials(msgs, per_batch, out, ckpt)
-    latest = S.read_partials(spark, out).groupBy("javaprocessname").agg(
-        F.max_by("r", F.struct("r.timestamp", "r.partition", "r.offset")).alias("r"),
-        F.sum("n").cast("long").alias("n_records"),
-    )
+    def merge(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("javaprocessname").agg(
+            F.max_by("r", F.struct("r.timestamp", "r.partition", "r.offset")).alias("r"),
+            F.sum("n").cast("long").alias("n"),
+        )
+
+    S.run_partials(msgs, per_batch, out, ckpt, merge=merge)
+    latest = merge(S.read_partials(spark, out))
     return latest.select(
         "javaprocessname", F.col("r.timestamp").alias("last_ts"), "r.processid", "r.cpuconsumed",
-        "r.memoryconsumed", "n_records",
+        "r.memoryconsumed", F.col("n").alias("n_records"),
     )
 
 
@@ -343,17 +352,20 @@ def process_metric_minutely(
             F.max("memoryconsumed").alias("mem_max"),
         )
 
-    S.run_partials(msgs, per_batch, out, ckpt)
-    p = S.read_partials(spark, out).groupBy("window_start", "javaprocessname").agg(
-        F.sum("n").cast("long").alias("n"),
-        F.sum("cpu_sum").alias("cpu_sum"),
-        F.sum("cpu_n").alias("cpu_n"),
-        F.min("cpu_min").alias("cpu_min"),
-        F.max("cpu_max").alias("cpu_max"),
-        F.sum("mem_sum").alias("mem_sum"),
-        F.sum("mem_n").alias("mem_n"),
-        F.max("mem_max").alias("mem_max"),
-    )
+    def merge(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("window_start", "javaprocessname").agg(
+            F.sum("n").cast("long").alias("n"),
+            F.sum("cpu_sum").alias("cpu_sum"),
+            F.sum("cpu_n").cast("long").alias("cpu_n"),
+            F.min("cpu_min").alias("cpu_min"),
+            F.max("cpu_max").alias("cpu_max"),
+            F.sum("mem_sum").alias("mem_sum"),
+            F.sum("mem_n").cast("long").alias("mem_n"),
+            F.max("mem_max").alias("mem_max"),
+        )
+
+    S.run_partials(msgs, per_batch, out, ckpt, merge=merge)
+    p = merge(S.read_partials(spark, out))
     return p.select(
         "window_start", "javaprocessname", "n",
         F.when(F.col("cpu_n") > 0, F.col("cpu_sum") / F.col("cpu_n")).alias("cpu_avg"),

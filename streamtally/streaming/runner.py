@@ -27,6 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.sources.tables import SCHEMAS, table_path
 
+# Batches between compactions of a partial table.
+COMPACT_EVERY = 100
+
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
@@ -88,28 +91,68 @@ def run_partials(
     checkpoint: str,
     processing_time: str | None = None,
     extra: Callable[[DataFrame, int], None] | None = None,
+    merge: Callable[[DataFrame], DataFrame] | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Reduce each micro-batch with ``per_batch`` and store it under ``batch_id=<id>``.
 
     ``extra`` runs after the partial is stored (e.g. a preview or a
     quarantine table) and must itself be idempotent per batch id.
+
+    With ``merge`` (partials in, partials of the same schema out, e.g. summing
+    counts per key) every ``compact_every``-th batch also writes the merge of
+    everything so far to ``compacted/upto=<id>``, so readers need the newest
+    compaction plus the batches after it rather than every batch folder.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(per_batch(batch, batch_id), path, batch_id)
         if extra is not None:
             extra(batch, batch_id)
+        if merge is not None and (batch_id + 1) % compact_every == 0:
+            spark = batch.sparkSession
+            merged = merge(read_partials(spark, path, upto=batch_id).drop("batch_id"))
+            merged.write.mode("overwrite").parquet(os.path.join(path, "compacted", f"upto={batch_id}"))
 
     w = df.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _await(_trigger(w, processing_time).start(), processing_time)
 
 
-def read_partials(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All stored partials, with their ``batch_id`` column."""
+def _latest_compaction(spark: SparkSession, path: str, upto: int | None) -> int | None:
+    """Batch id of the newest compaction (at or before ``upto``), if any."""
+    folder = os.path.join(path, "compacted")
+    try:
+        files = spark.read.parquet(folder).inputFiles()
+    except Exception:
+        return None
+    ids = set()
+    for f in files:
+        for part in f.split("/"):
+            if part.startswith("upto="):
+                ids.add(int(part[5:]))
+    ids = {i for i in ids if upto is None or i < upto}
+    return max(ids) if ids else None
+
+
+def read_partials(spark: SparkSession, path: str, schema=None, upto: int | None = None) -> DataFrame:
+    """Stored partials (with ``batch_id``): the newest compaction, then every later batch.
+
+    ``upto`` limits the read to batches up to that id (compactions before it).
+    Rows of a compaction carry its batch id.
+    """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.option("basePath", path).parquet(os.path.join(path, "batch_id=*"))
+    batches = reader.option("basePath", path).parquet(os.path.join(path, "batch_id=*"))
+    base = _latest_compaction(spark, path, upto)
+    if upto is not None:
+        batches = batches.where(F.col("batch_id") <= upto)
+    if base is None:
+        return batches
+    compacted = spark.read.schema(batches.drop("batch_id").schema).parquet(
+        os.path.join(path, "compacted", f"upto={base}")
+    ).withColumn("batch_id", F.lit(base).cast(batches.schema["batch_id"].dataType))
+    return compacted.unionByName(batches.where(F.col("batch_id") > base))
 
 
 def run_foreach(

@@ -165,3 +165,24 @@ def test_text_file_stream_stamps_arrival(spark, scratch):
     rows = spark.read.parquet(out).collect()
     assert sorted(r.line for r in rows) == ["", "a b", "c", "d  e"]
     assert all(r.arrival_ts is not None and r.source.endswith(".txt") for r in rows)
+
+
+@pytest.mark.parametrize(
+    "job,sql,table",
+    [
+        (streams.batch_tagged_word_count, streams.BATCH_TAGGED_WORD_COUNT_SQL, "record_lines"),
+        (streams.batch_word_count, streams.BATCH_WORD_COUNT_SQL, "text_lines"),
+        (streams.running_word_totals, streams.RUNNING_WORD_TOTALS_SQL, "text_lines"),
+    ],
+    ids=lambda x: getattr(x, "__name__", None),
+)
+def test_compacted_partials_give_bounded_result(spark, odd, job, sql, table):
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    work = tempfile.mkdtemp(prefix="stream-run-")
+    _split_table(odd, table, 5, src, upto=3)
+    job(spark, src, work=work, max_files_per_trigger=1, compact_every=2)
+    _split_table(odd, table, 5, src)
+    _drop_last_commit(work)
+    result = job(spark, src, work=work, max_files_per_trigger=1, compact_every=2)
+    assert os.path.isdir(os.path.join(work, "output", "compacted", "upto=3"))
+    assert_same(result, duck(odd), sql, job.__name__)
