@@ -25,7 +25,7 @@ MAD_TO_SIGMA = 1.4826
 
 def _valid_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Decodable metric records, redeliveries counted once."""
-    d = decoded_metrics(spark, folder).where(F.col("reason").isNull())
+    d = decoded_metrics(spark, folder, with_key=False).where(F.col("reason").isNull())
     return merge_copies(d, ["topic", "partition", "offset"])
 
 

@@ -217,10 +217,16 @@ def device_status_latest(
 # --- Avro process metrics ---------------------------------------------------
 
 
-def decoded_metrics(spark: SparkSession, folder: str, msgs: DataFrame | None = None) -> DataFrame:
-    """Every metric record decoded by its framed writer schema (``reason`` null when complete)."""
+def decoded_metrics(
+    spark: SparkSession, folder: str, msgs: DataFrame | None = None, with_key: bool = True
+) -> DataFrame:
+    """Every metric record decoded by its framed writer schema (``reason`` null when complete).
+
+    Without ``with_key`` the keys are not decoded (``key_name`` is null),
+    which halves the decoding work for jobs that ignore them.
+    """
     msgs = read_table(spark, folder, "avro_messages") if msgs is None else msgs
-    return M.decode_avro(msgs, _registry(spark, folder))
+    return M.decode_avro(msgs, _registry(spark, folder), key="key" if with_key else None)
 
 
 def avro_decode_typed(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +238,7 @@ def avro_decode_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 def avro_decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose value cannot be decoded, with the reason; written as a quarantine table."""
-    q = decoded_metrics(spark, folder).where(F.col("reason").isNotNull()).select(
+    q = decoded_metrics(spark, folder, with_key=False).where(F.col("reason").isNotNull()).select(
         "partition", "offset", "schema_id", "reason"
     )
     return materialize(spark, q, "avro_decode_quarantine")
@@ -270,7 +276,7 @@ def avro_process_metrics(
     msgs = S.stream_table(spark, folder, "avro_messages", max_files_per_trigger)
 
     def per_batch(batch: DataFrame, _: int) -> DataFrame:
-        d = M.decode_avro(batch, registry)
+        d = M.decode_avro(batch, registry, key=None)
         return metric_strings(d, ("schema_id", "reason"))
 
     S.run_partials(msgs, per_batch, out, ckpt)
@@ -282,7 +288,7 @@ def avro_process_metrics(
 
 def avro_string_rendering_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the metric text of each decodable record reads back to its typed value."""
-    d = decoded_metrics(spark, folder).where(F.col("reason").isNull())
+    d = decoded_metrics(spark, folder, with_key=False).where(F.col("reason").isNull())
     t = d.select("partition", "offset", "cpuconsumed", "memoryconsumed",
                  M.render_double("cpuconsumed").alias("cpu_text"),
                  F.col("memoryconsumed").cast("string").alias("mem_text"))
@@ -307,7 +313,7 @@ def process_metric_latest(
     order = F.struct("timestamp", "partition", "offset")
 
     def per_batch(batch: DataFrame, _: int) -> DataFrame:
-        d = M.decode_avro(batch, registry).where(F.col("reason").isNull())
+        d = M.decode_avro(batch, registry, key=None).where(F.col("reason").isNull())
         return d.groupBy("javaprocessname").agg(F.max_by(row, order).alias("r"), F.count(F.lit(1)).alias("n"))
 
     def merge(partials: DataFrame) -> DataFrame:
@@ -339,7 +345,7 @@ def process_metric_minutely(
     )
 
     def per_batch(batch: DataFrame, _: int) -> DataFrame:
-        d = M.decode_avro(batch, registry).where(F.col("reason").isNull())
+        d = M.decode_avro(batch, registry, key=None).where(F.col("reason").isNull())
         d = d.withColumn("window_start", CK.truncate_micros("timestamp", 60_000_000))
         return d.groupBy("window_start", "javaprocessname").agg(
             F.count(F.lit(1)).alias("n"),
