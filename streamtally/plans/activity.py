@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions import clock as CK
+from streamtally.functions.text import ctl_trim, split_spaces
 from streamtally.operators import records as R
 from streamtally.operators import windows as W
 from streamtally.operators.counts import merge_copies
@@ -34,12 +35,14 @@ def _bucket(ts: str, micros: int) -> Column:
     return ((us - F.pmod(us, F.lit(micros))) / F.lit(micros)).cast("long")
 
 
-def burst_sessions(lines: DataFrame, gap_seconds: int = 30) -> DataFrame:
-    """Sessions of each source's lines separated by more than ``gap_seconds`` of silence.
+def bucket_sessions(lines: DataFrame, gap_seconds: int = 30) -> DataFrame:
+    """Per source and ``gap_seconds`` bucket: first and last arrival, counts, and session number.
 
-    ``lines`` holds ``source, arrival_ts`` and a boolean ``has_payload``.
-    Lines are first summarised per source and ``gap_seconds`` bucket (no
-    break can fall inside a bucket), then buckets are chained per source.
+    ``lines`` holds ``source, arrival_ts`` and a boolean ``has_payload``. No
+    session break can fall inside a bucket, so chaining the buckets of a
+    source (one row each) finds every break: a bucket opens a session when
+    its first arrival is more than ``gap_seconds`` after the previous
+    bucket's last.
     """
     gap = gap_seconds * 1_000_000
     per_bucket = (
@@ -55,9 +58,14 @@ def burst_sessions(lines: DataFrame, gap_seconds: int = 30) -> DataFrame:
     w = Window.partitionBy("source").orderBy("bucket")
     prev_last = F.lag("last").over(w)
     starts = (F.unix_micros("first") - F.unix_micros(prev_last) > gap) | prev_last.isNull()
-    numbered = per_bucket.withColumn("new", starts.cast("int")).withColumn(
+    return per_bucket.withColumn("new", starts.cast("int")).withColumn(
         "session", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
+
+
+def burst_sessions(lines: DataFrame, gap_seconds: int = 30) -> DataFrame:
+    """Sessions of each source's lines separated by more than ``gap_seconds`` of silence."""
+    numbered = bucket_sessions(lines, gap_seconds)
     return numbered.groupBy("source", "session").agg(
         F.min("first").alias("session_start"),
         (F.max("last") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
@@ -74,6 +82,27 @@ def source_burst_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return burst_sessions(lines, 30)
 
 
+def session_word_count(spark: SparkSession, folder: str, gap_seconds: int = 30) -> DataFrame:
+    """Payload word counts per source burst session (sessions as in ``source_burst_sessions``).
+
+    Each (source, bucket) is mapped to its session's start; tokens join that
+    map on (source, bucket), so a hot source spreads over its buckets.
+    """
+    lines = R.parse_records(_distinct_lines(spark, folder, ("line_id", "source", "arrival_ts", "line")))
+    flagged = lines.select("line_id", "source", "arrival_ts", "attrs",
+                           F.coalesce(F.map_contains_key("attrs", F.lit("data")), F.lit(False)).alias("has_payload"))
+    numbered = bucket_sessions(flagged, gap_seconds)
+    starts = numbered.groupBy("source", "session").agg(F.min("first").alias("session_start"))
+    bucket_map = numbered.join(starts, ["source", "session"]).select("source", "bucket", "session_start")
+    toks = flagged.select(
+        "source", _bucket("arrival_ts", gap_seconds * 1_000_000).alias("bucket"),
+        F.explode(F.transform(split_spaces(R.attribute("attrs", "data")), ctl_trim)).alias("word"),
+    )
+    return toks.join(bucket_map, ["source", "bucket"]).groupBy("source", "session_start", "word").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
 def source_silence_gaps(spark: SparkSession, folder: str, gap_seconds: int = 3600) -> DataFrame:
     """Silences longer than ``gap_seconds`` between consecutive lines of a source."""
     gap = gap_seconds * 1_000_000
@@ -221,3 +250,16 @@ h AS (SELECT *, max(arrival_ts) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PR
 SELECT line_id, source, arrival_ts, (epoch_us(high) - epoch_us(arrival_ts))::BIGINT AS lag_us
 FROM h WHERE epoch_us(high) - epoch_us(arrival_ts) > 600000000
 """
+
+SESSION_WORD_COUNT_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (line_id) * FROM record_lines),
+p AS (SELECT line_id, source, arrival_ts, {D.entries('line')} AS ent FROM l),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(arrival_ts) - epoch_us(prev) > 30000000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY source ORDER BY arrival_ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+      FROM (SELECT *, lag(arrival_ts) OVER (PARTITION BY source ORDER BY arrival_ts) AS prev FROM p)),
+st AS (SELECT *, min(arrival_ts) OVER (PARTITION BY source, sid) AS session_start FROM s)
+SELECT source, session_start, word, count(*)::BIGINT AS n
+FROM (SELECT source, session_start, unnest({D.trimmed_tokens(D.value_of('ent', 'data'))}) AS word
+      FROM st WHERE {D.has_key('ent', 'data')})
+GROUP BY 1, 2, 3
+"""
