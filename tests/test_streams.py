@@ -186,3 +186,33 @@ def test_compacted_partials_give_bounded_result(spark, odd, job, sql, table):
     result = job(spark, src, work=work, max_files_per_trigger=1, compact_every=2)
     assert os.path.isdir(os.path.join(work, "output", "compacted", "upto=3"))
     assert_same(result, duck(odd), sql, job.__name__)
+
+
+def test_watermarked_tagged_counts_close_windows(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    folder = os.path.join(scratch, "landing")
+    table_dir = os.path.join(folder, "record_lines.parquet")
+    os.makedirs(table_dir)
+    work = tempfile.mkdtemp(prefix="stream-run-")
+    schema = pa.schema([("line_id", pa.int64()), ("source", pa.string()),
+                        ("arrival_ts", pa.timestamp("us", tz="UTC")), ("line", pa.string())])
+
+    def land(name, line_id, seconds, line):
+        rows = {"line_id": [line_id], "source": ["t"], "arrival_ts": [t0 + dt.timedelta(seconds=seconds)],
+                "line": [line]}
+        pq.write_table(pa.table(rows, schema=schema), os.path.join(table_dir, name))
+
+    # Key/value records made up for the test: two batches in one window, then a later heartbeat.
+    land("a.parquet", 1, 1, "data=x y || secondscounter=1.0")
+    streams.watermarked_tagged_counts(spark, folder, "10 seconds", None, work=work)
+    land("b.parquet", 2, 3, "data=x || secondscounter=3.0")
+    streams.watermarked_tagged_counts(spark, folder, "10 seconds", None, work=work)
+    land("c.parquet", 3, 40, "data=z || secondscounter=9.9")
+    streams.watermarked_tagged_counts(spark, folder, "10 seconds", None, work=work)
+    out = streams.watermarked_tagged_counts(spark, folder, "10 seconds", None, work=work)
+    got = {r.word: (r.n, list(r.tags)) for r in out.collect()}
+    assert got == {"x": (2, ["1.0", "3.0"]), "y": (1, ["1.0"])}
