@@ -248,21 +248,92 @@ def convert(value: Any, kind: str) -> Any:
     return None
 
 
+def compile_projection(schema: Any, fields: list[tuple[str, str]]) -> Callable[[bytes], list]:
+    """Compile a writer schema into a reader of the output ``fields`` of one body.
+
+    For a record schema each field is read in writer order and, when it is
+    one of the output fields, converted straight into that output slot; no
+    per-record dictionary is built. Other schemas decode fully and give no
+    fields. The body must be used completely.
+    """
+    names: dict[str, Reader] = {}
+    slots = {name: (i, kind) for i, (name, kind) in enumerate(fields)}
+    n = len(fields)
+    if isinstance(schema, dict) and schema.get("type") in ("record", "error"):
+        # Compiling the whole record first registers its name, which its fields may refer to.
+        compile_schema(schema, names)
+        steps = []
+        for f in schema["fields"]:
+            slot = slots.get(f["name"])
+            steps.append((compile_schema(f["type"], names), slot[0] if slot else -1, slot[1] if slot else ""))
+
+        def project(body: bytes) -> list:
+            out = [None] * n
+            pos = 0
+            for reader, idx, kind in steps:
+                value, pos = reader(body, pos)
+                if idx >= 0:
+                    out[idx] = convert(value, kind)
+            if pos != len(body):
+                raise AvroDecodeError("trailing bytes")
+            return out
+
+        return project
+    reader = compile_schema(schema, names)
+
+    def project_other(body: bytes) -> list:
+        decode_exact(reader, body)
+        return [None] * n
+
+    return project_other
+
+
 def decode_batch_columns(
-    readers: dict[int, Reader], values: list, keys: list, fields: list[tuple[str, str]]
+    readers: dict[int, Reader], values: list, keys: list, fields: list[tuple[str, str]],
+    projections: dict[int, Callable[[bytes], list]] | None = None,
 ) -> dict[str, list]:
-    """Decode one batch of framed values and keys into output columns."""
+    """Decode one batch of framed values and keys into output columns.
+
+    ``projections`` (from :func:`compile_projection`, by schema id) read the
+    output fields of values directly; keys are decoded whole and kept when
+    they are strings.
+    """
+    n = len(fields)
     sids, reasons, key_names = [], [], []
-    cols: dict[str, list] = {name: [] for name, _ in fields}
+    cols: list[list] = [[] for _ in range(n)]
+    empty = [None] * n
     for raw_value, raw_key in zip(values, keys):
-        sid, reason, rec = decode_frame(readers, raw_value)
+        row = empty
+        if raw_value is None:
+            sid, reason = None, "null_value"
+        elif len(raw_value) < 5:
+            sid, reason = None, "short_frame"
+        else:
+            sid = int.from_bytes(raw_value[1:5], "big", signed=True)
+            if raw_value[0] != 0:
+                reason = "bad_magic"
+            elif sid not in readers:
+                reason = "unknown_schema"
+            else:
+                try:
+                    if projections is not None:
+                        row = projections[sid](raw_value[5:])
+                    else:
+                        rec = decode_exact(readers[sid], raw_value[5:])
+                        rec = rec if isinstance(rec, dict) else {}
+                        row = [convert(rec.get(name), kind) for name, kind in fields]
+                    reason = None
+                except (AvroDecodeError, RecursionError):
+                    reason = "bad_body"
         sids.append(sid)
         reasons.append(reason)
-        _, key_reason, key_value = decode_frame(readers, raw_key)
-        key_names.append(key_value if key_reason is None and isinstance(key_value, str) else None)
-        rec = rec if isinstance(rec, dict) else {}
-        for name, kind in fields:
-            cols[name].append(convert(rec.get(name), kind))
+        if raw_key is None:
+            key_names.append(None)
+        else:
+            _, key_reason, key_value = decode_frame(readers, raw_key)
+            key_names.append(key_value if key_reason is None and isinstance(key_value, str) else None)
+        for i in range(n):
+            cols[i].append(row[i])
     out = {"schema_id": sids, "reason": reasons, "key_name": key_names}
-    out.update(cols)
+    out.update({name: cols[i] for i, (name, _) in enumerate(fields)})
     return out

@@ -14,6 +14,7 @@ to the decoding tasks.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -118,13 +119,13 @@ def decode_avro(
 
     def decode_batches(batches):
         readers = avro_binary.compile_registry(registry)
+        projections = {
+            sid: avro_binary.compile_projection(json.loads(text), field_list) for sid, text in registry.items()
+        }
         for batch in batches:
             out = {c: batch.column(c).to_pylist() for c in keep}
-            out.update(
-                avro_binary.decode_batch_columns(
-                    readers, batch.column("__value").to_pylist(), batch.column("__key").to_pylist(), field_list
-                )
-            )
+            values, keys = batch.column("__value").to_pylist(), batch.column("__key").to_pylist()
+            out.update(avro_binary.decode_batch_columns(readers, values, keys, field_list, projections))
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
     decoded = spread(inp).mapInArrow(decode_batches, out_schema)

@@ -141,3 +141,14 @@ def test_metric_jobs_on_landed_tables(spark, odd):
     assert check.where("NOT round_trip").count() == 0
     text = MP.avro_process_metrics(spark, odd)
     assert text.count() == total
+
+
+def test_recursive_writer_schema(spark):
+    # A self-referencing record (a linked list of names) made up for the test.
+    node = {"type": "record", "name": "Node", "fields": [
+        {"name": "javaprocessname", "type": "string"}, {"name": "next", "type": ["null", "Node"]}]}
+    body = enc_str("a") + b"\x02" + enc_str("b") + b"\x00"
+    schemas = dict(SCHEMAS)
+    schemas[7] = json.dumps(node)
+    d = M.decode_avro(_messages(spark, [frame(7, body)]), schemas).first()
+    assert d.reason is None and d.javaprocessname == "a"
