@@ -145,7 +145,8 @@ def _java_style(sci: F.Column, value: F.Column) -> F.Column:
     frac_sci = F.when(rest == "", F.lit("0")).otherwise(rest)
     scientific = F.concat(F.substring(digits, 1, 1), F.lit("."), frac_sci, F.lit("E"), exp.cast("string"))
     int_part = F.rpad(F.substring(digits, 1, exp + 1), exp + 1, "0")
-    plain_pos = F.concat(int_part, F.lit("."), F.coalesce(F.nullif(F.substring(digits, exp + 2, 400), F.lit("")), F.lit("0")))
+    frac_plain = F.coalesce(F.nullif(F.substring(digits, exp + 2, 400), F.lit("")), F.lit("0"))
+    plain_pos = F.concat(int_part, F.lit("."), frac_plain)
     plain_neg = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
     plain = F.when(exp >= 0, plain_pos).otherwise(plain_neg)
     a = F.abs(value)

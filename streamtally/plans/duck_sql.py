@@ -17,12 +17,14 @@ def trim(x: str) -> str:
 
 def split_drop_trailing(x: str, sep: str) -> str:
     pieces = f"string_split({x}, '{sep}')"
-    last = f"coalesce(list_position(list_reverse(list_transform({pieces}, lambda p: p <> '')), true), len({pieces}) + 1)"
+    nonempty = f"list_transform({pieces}, lambda p: p <> '')"
+    last = f"coalesce(list_position(list_reverse({nonempty}), true), len({pieces}) + 1)"
     return f"(CASE WHEN {x} = '' THEN [''] ELSE {pieces}[1 : len({pieces}) - {last} + 1] END)"
 
 
 def split_spaces(x: str) -> str:
-    return f"(CASE WHEN {x} = '' THEN [''] WHEN rtrim({x}, ' ') = '' THEN [] ELSE string_split(rtrim({x}, ' '), ' ') END)"
+    stripped = f"rtrim({x}, ' ')"
+    return f"(CASE WHEN {x} = '' THEN [''] WHEN {stripped} = '' THEN [] ELSE string_split({stripped}, ' ') END)"
 
 
 def fields(x: str) -> str:
