@@ -216,3 +216,22 @@ def test_watermarked_tagged_counts_close_windows(spark, scratch):
     out = streams.watermarked_tagged_counts(spark, folder, "10 seconds", None, work=work)
     got = {r.word: (r.n, list(r.tags)) for r in out.collect()}
     assert got == {"x": (2, ["1.0", "3.0"]), "y": (1, ["1.0"])}
+
+
+def test_per_record_sink_hands_over_every_window_count(spark, odd):
+    result = streams.per_record_sink(spark, odd)
+    assert_same(result, duck(odd), streams.BATCH_WORD_COUNT_SQL, "per_record_sink")
+
+
+def test_arrival_batching_stamps_every_row(spark, odd):
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    _split_table(odd, "record_lines", 3, src)
+    out = streams.arrival_batching(spark, src, max_files_per_trigger=1)
+    rows = out.collect()
+    assert len(rows) == spark.read.parquet(os.path.join(odd, "record_lines.parquet")).count()
+    assert {r.batch_id for r in rows} == {0, 1, 2}
+    stamps = {}
+    for r in rows:
+        assert r.processed_at is not None
+        stamps.setdefault(r.batch_id, set()).add(r.processed_at)
+    assert all(len(s) == 1 for s in stamps.values())
