@@ -19,6 +19,7 @@ from streamtally.operators import windows as W
 from streamtally.operators.counts import merge_copies
 from streamtally.operators.sequences import running_max
 from streamtally.plans import duck_sql as D
+from streamtally.plans.streams import redelivery_dedup
 from streamtally.sources.sinks import materialize
 from streamtally.sources.tables import read_table
 
@@ -74,12 +75,25 @@ def burst_sessions(lines: DataFrame, gap_seconds: int = 30) -> DataFrame:
     ).drop("session")
 
 
-def source_burst_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each gateway's bursts of lines separated by more than 30 s of silence."""
-    lines = R.parse_records(_distinct_lines(spark, folder, ("line_id", "source", "arrival_ts", "line")))
-    lines = lines.select("source", "arrival_ts", F.coalesce(F.map_contains_key("attrs", F.lit("data")),
-                                                           F.lit(False)).alias("has_payload"))
-    return burst_sessions(lines, 30)
+def sessions_of_lines(lines: DataFrame, gap_seconds: int = 30) -> DataFrame:
+    """Burst sessions of distinct landed lines (``line_id, source, arrival_ts, line``)."""
+    parsed = R.parse_records(lines.select("line_id", "source", "arrival_ts", "line"))
+    flagged = parsed.select("source", "arrival_ts", F.coalesce(F.map_contains_key("attrs", F.lit("data")),
+                                                                 F.lit(False)).alias("has_payload"))
+    return burst_sessions(flagged, gap_seconds)
+
+
+def source_burst_sessions(
+    spark: SparkSession, folder: str, work: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Each gateway's bursts of lines separated by more than 30 s of silence, fed by a stream.
+
+    Lines land through the checkpointed dedup stream (copies dropped once,
+    whatever the restarts); sessions are then computed over everything
+    landed, so a late line joins or splits the sessions around it.
+    """
+    landed = redelivery_dedup(spark, folder, work=work, max_files_per_trigger=max_files_per_trigger)
+    return sessions_of_lines(landed)
 
 
 def session_word_count(spark: SparkSession, folder: str, gap_seconds: int = 30) -> DataFrame:
