@@ -16,7 +16,9 @@ class JsonLinesWriter:
     """Per-record writer: appends each row as JSON to one file per partition and epoch.
 
     The file name holds the partition and epoch, so a replayed epoch rewrites
-    the same file instead of adding to it.
+    the same file instead of adding to it. Files are opened directly, so on a
+    cluster ``path`` must be a shared folder mounted on every executor; for
+    object stores, pass a writer that uses the store's client instead.
     """
 
     def __init__(self, path: str):
