@@ -1 +1 @@
-"""operators."""
+"""DataFrame -> DataFrame building blocks: parsing, tokens, counts, windows, sequences, messages."""

@@ -1 +1 @@
-"""streaming."""
+"""Stream runners, checkpointed sinks and per-record writers."""
