@@ -38,3 +38,29 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     df = records.clock_labels(spark, sf0001)
     physical = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<line_id:bigint,arrival_ts:timestamp>" in physical
+
+
+def test_no_python_outside_avro_decoding(spark, sf0001):
+    from streamtally.plans import activity, feeder
+
+    jobs = [
+        records.split_fields, records.extract_entries, records.payload_records, records.attribute_column,
+        records.attribute_key_profile, records.duplicate_key_report, records.source_hourly_volume,
+        records.elapsed_seconds, words.tokenize_payloads, words.word_count, words.source_word_count,
+        words.top_words_per_window, words.distinct_words_per_window,
+        words.word_first_last_seen, words.hourly_word_trend, words.tag_summary_per_word,
+        words.tag_sample_per_word, words.line_length_quantiles, words.events_sliding_tagged_count,
+        feeder.parse_delays, feeder.rebuild_event_times, feeder.feeder_script_rates,
+        activity.source_silence_gaps, activity.late_row_drops, activity.counter_latency_profile,
+        activity.source_stratified_sample, activity.session_word_count,
+        messages.device_key_activity, messages.audit_trail_word_count, messages.topic_offset_audit,
+    ]
+    python_nodes = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
+    for job in jobs:
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert not any(node in plan for node in python_nodes), job.__name__
+
+
+def test_avro_decoding_is_the_python_step(spark, sf0001):
+    plan = messages.avro_decode_typed(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan or "PythonMapInArrow" in plan
