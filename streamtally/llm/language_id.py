@@ -46,6 +46,9 @@ PER_WORD = 63
 
 UNKNOWN = "und"
 
+# Texts of a lower score are in none of the languages.
+MIN_SCORE = 0.3
+
 LETTER = regex.compile(r"\p{L}")
 
 # ASCII bytes other than letters count as spaces; bytes of other characters stay.
@@ -183,6 +186,18 @@ def identify(df: DataFrame, filters: LanguageFilters, *keep: str) -> DataFrame:
     return source.mapInPandas(run, schema)
 
 
+def is_identified(spark: SparkSession, filters: LanguageFilters, text: str = "text") -> Column:
+    """Whether a text's language is known and its score at least ``MIN_SCORE``."""
+    shared = spark.sparkContext.broadcast(filters)
+
+    @F.pandas_udf("boolean")
+    def identified(texts: pd.Series) -> pd.Series:
+        lang, score = shared.value.predict(list(texts))
+        return pd.Series([x != UNKNOWN and s >= MIN_SCORE for x, s in zip(lang, score, strict=True)], dtype="bool")
+
+    return identified(text)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document belongs to the quarter that is never learned from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))

@@ -13,13 +13,14 @@ upper band; documents outside are rejected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from streamtally.llm.byte_grams import GramCounter, gram_blocks
 from streamtally.llm.tables import read_columns
@@ -45,10 +46,13 @@ BAND_WIDTH = 8.0
 # A text of so many bytes varies by sqrt(2) times as much as a very long one.
 SHORT_TEXT_BYTES = 1500
 
-# Languages with fewer documents than this have no bands: nothing of theirs is rejected by perplexity.
+# Languages with fewer documents, or a smaller share of all, have no bands: nothing of theirs is rejected by perplexity.
+# The share bounds the number of languages that have bands.
 MIN_BAND_DOCS = 50
+MIN_BAND_SHARE = 1e-4
 
 BASE_FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+BASE_NAMES = [field.split()[0] for field in BASE_FIELDS.split(", ")]
 
 
 def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
@@ -178,60 +182,65 @@ def learn_model(docs: DataFrame) -> ByteModel:
     return fit_model(found["gram"].to_numpy(), found["n"].to_numpy())
 
 
-def score_documents(docs: DataFrame, model: ByteModel) -> DataFrame:
-    """Base counts and ``surprise`` (mean per byte; null for an empty text) of each document, with its id and language."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def scorer(spark: SparkSession, model: ByteModel) -> Callable[[str], Column]:
+    """Function from a text column to a struct of base counts, ``n_bytes`` and ``surprise`` (mean per byte; null for an empty text)."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            texts = [t.encode("utf-8", "replace") if isinstance(t, str) else b"" for t in frame["text"]]
-            total = np.zeros(len(texts))
-            for grams, starts, owners in gram_blocks(texts, ORDER):
-                np.add.at(total, owners, np.add.reduceat(shared.value.surprise(grams), starts))
-            size = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
-            base = pd.DataFrame([base_counts(t) for t in frame["text"]], columns=[f.split()[0] for f in BASE_FIELDS.split(", ")])
-            mean = [s / n if n else None for s, n in zip(total, size, strict=True)]
-            ids = frame[["doc_id", "lang"]].reset_index(drop=True)
-            yield pd.concat([ids, base], axis=1).assign(n_bytes=size, surprise=pd.Series(mean, dtype="float64"))
-
-    schema = f"doc_id long, lang string, {BASE_FIELDS}, n_bytes long, surprise double"
-    return docs.select("doc_id", "lang", "text").mapInPandas(run, schema)
-
-
-def apply_bands(scored: DataFrame) -> DataFrame:
-    """Add ``base_failed``, the language's ``low`` and ``high`` perplexity for the document's length, and ``kept``.
-
-    The bands lie ``BAND_WIDTH`` spreads (scaled median distances) from the
-    median surprise of the language's documents that pass the base rules.
-    A null language is a group of its own.
+    @F.pandas_udf(f"{BASE_FIELDS}, n_bytes long, surprise double")
+    def score(column: pd.Series) -> pd.DataFrame:
+        texts = [t.encode("utf-8", "replace") if isinstance(t, str) else b"" for t in column]
+        total = np.zeros(len(texts))
+        for grams, starts, owners in gram_blocks(texts, ORDER):
+            np.add.at(total, owners, np.add.reduceat(shared.value.surprise(grams), starts))
+        base = pd.DataFrame([base_counts(t) for t in column], columns=BASE_NAMES)
+        size = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+        mean = [s / n if n else None for s, n in zip(total, size, strict=True)]
+        return base.assign(n_bytes=size, surprise=pd.Series(mean, dtype="float64"))
+
+    return score
+
+
+def judge(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """A ``verdict`` (struct) for each ``row`` (struct of the columns ``keep``) of ``docs``, which has text and lang.
+
+    The verdict holds the base counts, ``base_failed``, the document's
+    perplexity per byte, the bounds ``low`` and ``high`` of its language for
+    its length, and ``kept``. The bounds lie ``BAND_WIDTH`` spreads (scaled
+    median distances) from the median of the language's documents that pass
+    the base rules. A null language is a group of its own. Null texts have no
+    words and fail; repeated rows are judged alike; an empty table gives an
+    empty result.
     """
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    scored = scored.withColumn("base_failed", failed).withColumn("band", F.coalesce("lang", F.lit("")))
-    widen = F.sqrt(1 + SHORT_TEXT_BYTES / F.greatest(F.col("n_bytes"), F.lit(1)))
-    passing = scored.where(~F.col("base_failed"))
-    middle = passing.groupBy("band").agg(F.percentile_approx("surprise", 0.5, 10_000).alias("middle"), F.count("*").alias("n"))
-    away = F.abs(F.col("surprise") - F.col("middle")) / widen
-    spread = passing.join(middle, "band").groupBy("band").agg((1.4826 * F.percentile_approx(away, 0.5, 10_000)).alias("spread"))
-    bands = middle.where(F.col("n") >= MIN_BAND_DOCS).join(spread, "band").drop("n")
+    spark = docs.sparkSession
+    score = scorer(spark, learn_model(docs))
+    row = F.struct(*[F.col(f"`{c}`") for c in keep])
+    scored = docs.select(row.alias("row"), F.coalesce("lang", F.lit("")).alias("group"), score("text").alias("s"))
+    scored = materialize(spark, scored, "quality-scores")
+    s = F.col("s")
+    failed = (s.n_words < MIN_WORDS) | (100 * s.n_repeat_words > MAX_REPEAT_PERCENT * s.n_words)
+    scored = scored.withColumn("failed", failed)
+    widen = F.sqrt(1 + SHORT_TEXT_BYTES / F.greatest(s.n_bytes, F.lit(1)))
+
+    passing = scored.where(~F.col("failed")).select("group", s.surprise.alias("surprise"), widen.alias("widen"))
+    middle = passing.groupBy("group").agg(F.percentile_approx("surprise", 0.5, 10_000).alias("middle"), F.count("*").alias("n"))
+    every = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    common = (F.col("n") >= MIN_BAND_DOCS) & (F.col("n") >= MIN_BAND_SHARE * F.sum("n").over(every))
+    middle = materialize(spark, middle.withColumn("common", common).where("common").drop("common"), "quality-middles")
+    away = F.abs(F.col("surprise") - F.col("middle")) / F.col("widen")
+    spread = passing.join(F.broadcast(middle), "group").groupBy("group", "middle").agg(
+        (1.4826 * F.percentile_approx(away, 0.5, 10_000)).alias("spread")
+    )
     width = BAND_WIDTH * F.greatest(F.col("spread"), F.lit(1e-3)) * widen
-    inside = F.coalesce(F.col("surprise").between(F.col("middle") - width, F.col("middle") + width), F.lit(True))
-    return scored.join(bands, "band", "left").select(
-        *[c for c in scored.columns if c != "band"],
-        F.exp("surprise").alias("perplexity"),
+    inside = F.coalesce(F.abs(s.surprise - F.col("middle")) <= width, F.lit(True))
+    verdict = F.struct(
+        *[s[name].alias(name) for name in BASE_NAMES],
+        F.col("failed").alias("base_failed"),
+        (~F.col("failed") & inside).alias("kept"),
+        F.exp(s.surprise).alias("perplexity"),
         F.exp(F.col("middle") - width).alias("low"),
         F.exp(F.col("middle") + width).alias("high"),
-        (~F.col("base_failed") & inside).alias("kept"),
     )
-
-
-def judge(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text, lang) with its counts, perplexity, bands and verdict.
-
-    Null texts have no words and fail; repeated rows are judged alike; an
-    empty table gives an empty result. Other columns are not read.
-    """
-    scored = materialize(docs.sparkSession, score_documents(docs, learn_model(docs)), "quality-scores")
-    return apply_bands(scored)
+    return scored.join(F.broadcast(spread), "group", "left").select("row", verdict.alias("verdict"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,6 +249,5 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept, perplexity, low, high.
     """
-    verdicts = judge(read_columns(spark, folder, "documents", "doc_id", "text", "lang"))
-    base = [f.split()[0] for f in BASE_FIELDS.split(", ")]
-    return verdicts.select("doc_id", *base, "base_failed", "kept", "perplexity", "low", "high")
+    docs = read_columns(spark, folder, "documents", "doc_id", "text", "lang")
+    return judge(docs, keep=("doc_id",)).select("row.doc_id", "verdict.*")
