@@ -4,23 +4,18 @@ the clusters those pairs connect.
 A record contributes the pairs of its distinct non-empty payload words;
 records with more than ``max_words`` distinct words are left out, which also
 bounds the pairs a single record can emit. Clusters are the connected
-components of the pair graph, found by repeated label passes: every word
-takes the least label among itself, its label's label and its neighbours
-until no label changes. Each pass is written to the work folder, so the lineage stays one
-pass long and a lost executor recomputes only the current pass.
+components of the pair graph.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import records as R
+from streamtally.operators.components import connected_components
 from streamtally.operators.counts import merge_copies
 from streamtally.plans import duck_sql as D
-from streamtally.sources.sinks import new_run_dir
 from streamtally.sources.tables import read_table
 from streamtally.functions.text import ctl_trim, split_spaces
 
@@ -53,49 +48,11 @@ def word_cooccurrence_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return word_pairs(record_words(read_table(spark, folder, "record_lines")))
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, work: str, max_passes: int = 10_000) -> DataFrame:
-    """``word, component``: the least word reachable from each word of the edge list.
-
-    ``edges`` has columns ``word_a, word_b``. Each pass gives every word the
-    least of its own label, its label's label (a pointer jump, which shortens
-    long chains) and its neighbours' labels, and is written to ``work`` with a
-    flag telling whether the label changed; passes stop when none did.
-    ``max_passes`` only guards against a non-converging input.
-    """
-    both = edges.select(F.col("word_a").alias("src"), F.col("word_b").alias("dst")).unionByName(
-        edges.select(F.col("word_b").alias("src"), F.col("word_a").alias("dst"))
-    )
-    both_path = os.path.join(work, "edges")
-    both.write.mode("overwrite").parquet(both_path)
-    both = spark.read.parquet(both_path)
-    labels = both.groupBy(F.col("src").alias("word")).agg(F.least(F.min("dst"), F.first("src")).alias("component"))
-    for i in range(max_passes):
-        hop = labels.select(F.col("word").alias("via"), F.col("component").alias("via_component"))
-        jumped = labels.join(hop, labels.component == hop.via, "left").select(
-            "word", F.least("component", F.coalesce("via_component", "component")).alias("component")
-        )
-        proposed = both.join(jumped, both.dst == jumped.word).groupBy("src").agg(F.min("component").alias("cand"))
-        updated = labels.join(jumped.withColumnRenamed("component", "jumped"), "word").join(
-            proposed, F.col("word") == proposed.src, "left"
-        ).select(
-            "word",
-            F.least("jumped", F.coalesce("cand", "jumped")).alias("new"),
-            "component",
-        )
-        path = os.path.join(work, f"pass-{i:05d}")
-        updated.select("word", F.col("new").alias("component"), (F.col("new") < F.col("component")).alias("changed")
-                       ).write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        labels = written.select("word", "component")
-        if written.where(F.col("changed")).isEmpty():
-            return labels
-    raise RuntimeError(f"labels did not converge in {max_passes} passes")
-
-
 def token_cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of payload words connected by co-occurrence pairs."""
     pairs = word_cooccurrence_pairs(spark, folder)
-    return connected_components(spark, pairs, new_run_dir(spark, "token_cooccurrence_components"))
+    edges = pairs.select(F.col("word_a").alias("a"), F.col("word_b").alias("b"))
+    return connected_components(spark, edges, "token_cooccurrence_components").withColumnRenamed("node", "word")
 
 
 # Reference SQL (DuckDB).

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
 
+from streamtally.operators.components import connected_components
 from streamtally.plans import cooccurrence as CO
 
 
@@ -29,8 +29,8 @@ def test_long_chain_and_separate_clusters(spark):
     chain = [(f"w{i:03d}", f"w{i + 1:03d}") for i in range(40)]
     star = [("hub", f"s{i}") for i in range(5)]
     pairs = chain + star + [("x", "y")]
-    edges = spark.createDataFrame(pairs, "word_a string, word_b string")
-    got = {r.word: r.component for r in CO.connected_components(spark, edges, tempfile.mkdtemp()).collect()}
+    edges = spark.createDataFrame(pairs, "a string, b string")
+    got = {r.node: r.component for r in connected_components(spark, edges, "test-components").collect()}
     assert got == union_find_components(pairs)
 
 
