@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtally.llm.tables import read_columns
+from streamtally.llm.tables import limit_batches, read_columns
 
 # Split pattern of the byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -205,6 +205,7 @@ def encode_texts(df: DataFrame, codec: Codec, text: str = "text", keep: tuple[st
     encoded each on their own; an empty table gives an empty result. Other
     columns, whatever their names, are not read.
     """
+    limit_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(codec)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -238,6 +239,7 @@ def token_digests(spark: SparkSession, folder: str, rank_file: str | None = None
     Columns: doc_id, n_tokens, ids_sha256 (of the ids as little-endian
     32-bit integers), decoded_sha256 (of the bytes the ids decode to).
     """
+    limit_batches(spark)
     codec = load_codec(rank_file)
     shared = spark.sparkContext.broadcast(codec)
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.llm.byte_grams import GramCounter, gram_blocks
-from streamtally.llm.tables import read_columns
+from streamtally.llm.tables import limit_batches, read_columns
 from streamtally.sources.sinks import materialize
 
 ORDER = 4
@@ -117,6 +117,7 @@ def learn_filters(labelled: DataFrame, learn_docs: int = LEARN_DOCS) -> Language
     is all that reaches the driver. Without usable rows there is no language.
     """
     spark = labelled.sparkSession
+    limit_batches(spark)
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
@@ -174,6 +175,7 @@ def identify(df: DataFrame, filters: LanguageFilters, *keep: str) -> DataFrame:
     everything if no language was learned. Equal shares go to the language
     that comes first by name. Repeated rows are scored alike.
     """
+    limit_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(filters)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm.tables import read_columns
+from streamtally.llm.tables import limit_batches, read_columns
 from streamtally.operators.components import connected_components
 from streamtally.sources.sinks import materialize
 
@@ -187,6 +187,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     Rows without an id are linked with nothing and have no component.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from streamtally.llm.byte_grams import GramCounter, gram_blocks
-from streamtally.llm.tables import read_columns
+from streamtally.llm.tables import limit_batches, read_columns
 from streamtally.sources.sinks import materialize
 
 ORDER = 3
@@ -212,6 +212,7 @@ def judge(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     empty result.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     score = scorer(spark, learn_model(docs))
     row = F.struct(*[F.col(f"`{c}`") for c in keep])
     scored = docs.select(row.alias("row"), F.coalesce("lang", F.lit("")).alias("group"), score("text").alias("s"))
