@@ -19,7 +19,7 @@ step compares the members outside its main group with all its parts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -46,6 +46,9 @@ PART_SHINGLES = 2_000_000
 # Members of one part, about.
 PART_MEMBERS = 256
 
+# Words of the filter for ids: 2 to this power.
+FILTER_WORDS = 20
+
 _FACTORS = np.random.default_rng(1).integers(0, 1 << 63, (2, PERMUTATIONS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -177,6 +180,30 @@ def remaining_links(members: DataFrame, sets: DataFrame, groups: DataFrame) -> D
     return _links(both.select(F.xxhash64("bucket", "i", "j").alias("part"), "set_key", "rep", "grp", "probe"), sets)
 
 
+def may_be_among(ids: DataFrame) -> Callable[[str], Column]:
+    """Function from an id column to whether the id may be in the one column of ``ids``; it is never false for one that is.
+
+    A Bloom filter of fixed size, for leaving out rows before a join that decides.
+    """
+    spark = ids.sparkSession
+    places = lambda value: [F.pmod(F.xxhash64(value, F.lit(i)), F.lit(64 << FILTER_WORDS)) for i in range(2)]
+    place = ids.select(F.explode(F.array(*places(F.col(ids.columns[0])))).alias("place"))
+    word, bit = F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, cast(place & 63 as int))")
+    found = place.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    words = np.zeros(1 << FILTER_WORDS, dtype=np.uint64)
+    words[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    shared = spark.sparkContext.broadcast(words)
+
+    @F.pandas_udf("boolean")
+    def test(one: pd.Series, other: pd.Series) -> pd.Series:
+        hit = np.uint64(1)
+        for place in (one.to_numpy(), other.to_numpy()):
+            hit = hit & (shared.value[place >> 6] >> (place & 63).astype(np.uint64))
+        return pd.Series(hit == 1)
+
+    return lambda column: test(*places(F.coalesce(column, F.lit(0))))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept, text_hash`` for each row of ``docs`` (doc_id, text).
 
@@ -227,7 +254,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     )
 
     wanted = members.select(F.col("rep").alias("doc_id")).distinct()
-    sets = texts.join(wanted, "doc_id", "left_semi").select("text").mapInPandas(shingle, "set_key binary, shingles binary")
+    sets = texts.where(may_be_among(wanted)("doc_id")).join(wanted, "doc_id", "left_semi").select("text").mapInPandas(shingle, "set_key binary, shingles binary")
     sets = materialize(spark, sets.dropDuplicates(["set_key"]), "near-duplicate-sets")
 
     links = materialize(spark, first_links(members, sets), "near-duplicate-links")
