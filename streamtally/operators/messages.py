@@ -24,16 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtally.functions import avro_binary
-from streamtally.functions.text import utf8_text
 from streamtally.sources.tables import spread
 
 # The decoder runs in Python workers, which need not have this package
 # installed: its functions travel with the task by value.
 cloudpickle.register_pickle_by_value(avro_binary)
 
-# Registry size above which schemas are not shipped to tasks.
-MAX_REGISTRY_SCHEMAS = 100_000
-
 # Reasons a value cannot be decoded, in the order they are checked.
 REASONS = ("null_value", "short_frame", "bad_magic", "unknown_schema", "bad_body")
 
@@ -58,16 +54,8 @@ _SPARK_TYPES = {
 }
 
 
-def decode_strings(df: DataFrame, cols: Sequence[str] = ("key", "value")) -> DataFrame:
-    """Decode binary columns as UTF-8 text, each ill-formed subsequence becoming U+FFFD."""
-    return df.withColumns({c: utf8_text(c) for c in cols})
-
-
 def load_registry(spark: SparkSession, registry: DataFrame) -> dict[int, str]:
-    """``{schema_id: schema_json}`` from a registry table, after checking its size."""
-    n = registry.count()
-    if n > MAX_REGISTRY_SCHEMAS:
-        raise ValueError(f"schema registry holds {n} schemas; more than {MAX_REGISTRY_SCHEMAS} are not shipped")
+    """``{schema_id: schema_json}`` from a registry table."""
     return {int(r.schema_id): r.schema_json for r in registry.select("schema_id", "schema_json").collect()}
 
 

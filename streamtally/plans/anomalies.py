@@ -20,6 +20,9 @@ from streamtally.plans.words import payload_tokens
 from streamtally.sources.tables import read_table
 
 # Scale factor turning a median absolute deviation into a normal standard deviation.
+# Least deviation of a metric, as a part of its median.
+LEAST_SPREAD = 0.05
+
 MAD_TO_SIGMA = 1.4826
 
 
@@ -65,7 +68,9 @@ def metric_anomaly_flags(spark: SparkSession, folder: str, threshold: float = 6.
 
     The normal range is the process's median and median absolute deviation
     (robust to the outliers being looked for); a reading is flagged when it
-    lies more than ``threshold`` scaled deviations from the median.
+    lies more than ``threshold`` scaled deviations from the median. The
+    deviation counts as at least a twentieth of the median, so a process whose
+    readings are nearly constant isn't flagged for a small change.
     """
     d = _valid_metrics(spark, folder)
     med = d.groupBy("javaprocessname").agg(
@@ -79,7 +84,7 @@ def metric_anomaly_flags(spark: SparkSession, folder: str, threshold: float = 6.
     base = med.join(dev, "javaprocessname")
 
     def score(x: str, m: str, mad: str):
-        scale = F.greatest(F.col(mad) * MAD_TO_SIGMA, F.lit(1e-9))
+        scale = F.greatest(F.col(mad) * MAD_TO_SIGMA, F.abs(F.col(m)) * LEAST_SPREAD, F.lit(1e-9))
         return F.abs(F.col(x) - F.col(m)) / scale
 
     scored = d.join(base, "javaprocessname").select(
@@ -93,24 +98,26 @@ def metric_anomaly_flags(spark: SparkSession, folder: str, threshold: float = 6.
     return scored.withColumn("flagged", flagged).where(F.col("flagged"))
 
 
-def word_rate_anomalies(
-    spark: SparkSession, folder: str, baseline_hours: int = 24, z: float = 4.0, min_count: int = 5
-) -> DataFrame:
-    """Hours in which a payload word's count jumps far above its recent baseline.
+def rate_jumps(toks: DataFrame, baseline_hours: int = 24, z: float = 4.0, min_count: int = 5) -> DataFrame:
+    """Hours in which a word makes up far more of the tokens (word, arrival_ts) than before.
 
-    The baseline is the word's mean hourly count over the preceding
-    ``baseline_hours`` hours (hours without the word count as zero). An hour
-    is flagged when its count is at least ``min_count`` and exceeds the
-    baseline by more than ``z`` Poisson standard deviations. The window runs
-    per word over its hours, so its size is bounded by the covered time
-    span, not by the word's frequency.
+    The baseline is the count to expect in the hour if the word had the share
+    of tokens that it had over the ``baseline_hours`` hours before; an hour
+    without earlier tokens has none and is not judged. An hour is flagged when
+    its count is at least ``min_count`` and exceeds the baseline by more than
+    ``z`` Poisson standard deviations. The windows run over hours, so their
+    size is bounded by the covered time span.
     """
-    toks = payload_tokens(read_table(spark, folder, "record_lines"), None).where(F.col("word") != "")
     hourly = toks.groupBy(CK.hour_start("arrival_ts").alias("hour_start"), "word").agg(F.count(F.lit(1)).alias("n"))
-    hour_s = F.unix_seconds("hour_start")
-    w = Window.partitionBy("word").orderBy(hour_s).rangeBetween(-baseline_hours * 3600, -1)
-    base = hourly.withColumn("baseline", F.coalesce(F.sum("n").over(w), F.lit(0)) / F.lit(float(baseline_hours)))
-    score = (F.col("n") - F.col("baseline")) / F.sqrt(F.col("baseline") + 1.0)
-    return base.withColumn("z", score).where((F.col("n") >= min_count) & (F.col("z") > z)).select(
-        "hour_start", "word", "n", "baseline", "z"
-    )
+    before = lambda w: w.orderBy(F.unix_seconds("hour_start")).rangeBetween(-baseline_hours * 3600, -1)
+    hours = hourly.groupBy("hour_start").agg(F.sum("n").alias("hour_n"))
+    hours = hours.withColumn("before_n", F.sum("hour_n").over(before(Window.partitionBy())))
+    own = hourly.withColumn("own_n", F.coalesce(F.sum("n").over(before(Window.partitionBy("word"))), F.lit(0)))
+    rated = own.join(hours, "hour_start").withColumn("baseline", F.col("own_n") / F.col("before_n") * F.col("hour_n"))
+    rated = rated.withColumn("z", (F.col("n") - F.col("baseline")) / F.sqrt(F.col("baseline") + 1.0))
+    return rated.where((F.col("n") >= min_count) & (F.col("z") > z)).select("hour_start", "word", "n", "baseline", "z")
+
+
+def word_rate_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a payload word's share of all words jumps far above its recent baseline."""
+    return rate_jumps(payload_tokens(read_table(spark, folder, "record_lines"), None).where(F.col("word") != ""))

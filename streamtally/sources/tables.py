@@ -96,38 +96,20 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when it has fewer partitions than cores.
-
-    A landed file written as one Parquet row group scans as a single task,
-    which would run every later narrow step (parsing, tokenising, decoding)
-    on one core. Operators call this right before such CPU-heavy steps, after
-    filters and projections, so only the needed rows and columns move.
-    Tables of many files or row groups already scan in parallel and are
-    returned unchanged, so no shuffle is added at scale; streams are left
-    as they are.
-    """
-    if df.isStreaming or _has_exchange(df):
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
+# Session setting with the number of partitions that CPU-heavy steps get; unset, they keep those of their input.
+SPREAD_PARTITIONS = "streamtally.spreadPartitions"
 
-# Logical operators whose output is already spread by a shuffle.
-_SHUFFLING = ("Aggregate", "Join", "Repartition", "Window", "Sort", "Deduplicate", "Expand", "Union")
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` round-robin over the partitions that the session asks for, if it does.
 
-def _has_exchange(df: DataFrame) -> bool:
-    """Whether ``df`` already passes a shuffle (or unions several inputs).
-
-    Asking such a frame for its partition count would run its shuffle
-    stages under adaptive execution; its partitions follow the shuffle
-    setting anyway.
+    A table landed as one Parquet row group scans as a single task, which
+    would run parsing, tokenising and decoding on one core. Operators call
+    this right before such steps. Large tables scan in parallel as they are,
+    so the setting is for small files on one machine.
     """
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    return any(op in plan for op in _SHUFFLING)
+    partitions = df.sparkSession.conf.get(SPREAD_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions and not df.isStreaming else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

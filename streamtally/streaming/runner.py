@@ -31,6 +31,13 @@ from streamtally.sources.tables import SCHEMAS, table_path
 COMPACT_EVERY = 100
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, which may be a URI of any file system Spark knows, is a single file."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(at) and store.getFileStatus(at).isFile()
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -43,7 +50,7 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).load(folder)
     return reader.load(path)
 
@@ -100,9 +107,9 @@ def run_partials(
     quarantine table) and must itself be idempotent per batch id.
 
     With ``merge`` (partials in, partials of the same schema out, e.g. summing
-    counts per key) every ``compact_every``-th batch also writes the merge of
-    everything so far to ``compacted/upto=<id>``, so readers need the newest
-    compaction plus the batches after it rather than every batch folder.
+    counts per key) every ``compact_every``-th batch also merges the batches
+    since the last merge into a segment, ``compacted/upto=<id>``. Each batch
+    is merged once, and readers open the segments and the batches after them.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -111,7 +118,10 @@ def run_partials(
             extra(batch, batch_id)
         if merge is not None and (batch_id + 1) % compact_every == 0:
             spark = batch.sparkSession
-            merged = merge(read_partials(spark, path, upto=batch_id).drop("batch_id"))
+            since = _latest_compaction(spark, path, batch_id)
+            own = _batches(spark, path).where(F.col("batch_id") <= batch_id)
+            own = own if since is None else own.where(F.col("batch_id") > since)
+            merged = merge(own.drop("batch_id"))
             merged.write.mode("overwrite").parquet(os.path.join(path, "compacted", f"upto={batch_id}"))
 
     w = df.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -134,25 +144,24 @@ def _latest_compaction(spark: SparkSession, path: str, upto: int | None) -> int
     return max(ids) if ids else None
 
 
-def read_partials(spark: SparkSession, path: str, schema=None, upto: int | None = None) -> DataFrame:
-    """Stored partials (with ``batch_id``): the newest compaction, then every later batch.
+def _batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.option("basePath", path).parquet(os.path.join(path, "batch_id=*"))
+
 
-    ``upto`` limits the read to batches up to that id (compactions before it).
-    Rows of a compaction carry its batch id.
+def read_partials(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Stored partials (with ``batch_id``): every merged segment, then the batches after them.
+
+    Rows of a segment carry the id of its last batch.
     """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    batches = reader.option("basePath", path).parquet(os.path.join(path, "batch_id=*"))
-    base = _latest_compaction(spark, path, upto)
-    if upto is not None:
-        batches = batches.where(F.col("batch_id") <= upto)
-    if base is None:
+    batches = _batches(spark, path, schema)
+    last = _latest_compaction(spark, path, None)
+    if last is None:
         return batches
-    compacted = spark.read.schema(batches.drop("batch_id").schema).parquet(
-        os.path.join(path, "compacted", f"upto={base}")
-    ).withColumn("batch_id", F.lit(base).cast(batches.schema["batch_id"].dataType))
-    return compacted.unionByName(batches.where(F.col("batch_id") > base))
+    folder = os.path.join(path, "compacted")
+    segments = spark.read.schema(batches.drop("batch_id").schema).option("basePath", folder).parquet(folder)
+    segments = segments.withColumn("batch_id", F.col("upto").cast(batches.schema["batch_id"].dataType)).drop("upto")
+    return segments.unionByName(batches.where(F.col("batch_id") > last))
 
 
 def run_foreach(

@@ -7,8 +7,8 @@ so executors need not have this package installed.
 from __future__ import annotations
 
 import json
-import os
 
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
 
@@ -16,9 +16,8 @@ class JsonLinesWriter:
     """Per-record writer: appends each row as JSON to one file per partition and epoch.
 
     The file name holds the partition and epoch, so a replayed epoch rewrites
-    the same file instead of adding to it. Files are opened directly, so on a
-    cluster ``path`` must be a shared folder mounted on every executor; for
-    object stores, pass a writer that uses the store's client instead.
+    the same file instead of adding to it. ``path`` is a folder that all
+    executors share, as a path or as a URI of a file system that pyarrow opens.
     """
 
     def __init__(self, path: str):
@@ -26,9 +25,9 @@ class JsonLinesWriter:
         self._fh = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.path, exist_ok=True)
-        name = os.path.join(self.path, f"epoch={epoch_id:012d}-part={partition_id:05d}.jsonl")
-        self._fh = open(name, "w", encoding="utf-8")
+        store, root = FileSystem.from_uri(self.path)
+        store.create_dir(root, recursive=True)
+        self._fh = store.open_output_stream(f"{root}/epoch={epoch_id:012d}-part={partition_id:05d}.jsonl")
         self._epoch = epoch_id
         return True
 
@@ -36,7 +35,7 @@ class JsonLinesWriter:
         rec = row.asDict()
         rec = {k: (v.isoformat() if hasattr(v, "isoformat") else v) for k, v in rec.items()}
         rec["epoch"] = self._epoch
-        self._fh.write(json.dumps(rec, ensure_ascii=False) + "\n")
+        self._fh.write((json.dumps(rec, ensure_ascii=False) + "\n").encode())
 
     def close(self, error) -> None:
         if self._fh is not None:

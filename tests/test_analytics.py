@@ -116,20 +116,18 @@ def test_metric_flags_are_outliers(spark, odd):
     assert {r.cluster for r in clusters} <= {0, 1, 2}
 
 
-def test_word_rate_flags_against_brute_force(spark, odd):
-    toks = words.payload_tokens(spark.read.parquet(f"{odd}/record_lines.parquet"), None).select(
-        "word", "arrival_ts").collect()
-    hourly = Counter()
-    for r in toks:
-        if r.word != "":
-            hourly[(r.word, _us(r.arrival_ts) // 3_600_000_000)] += 1
-    expected = set()
-    for (w, h), n in hourly.items():
-        base = sum(hourly.get((w, h - d), 0) for d in range(1, 25)) / 24
-        if n >= 5 and (n - base) / math.sqrt(base + 1) > 4:
-            expected.add((w, h))
-    got = {(r.word, _us(r.hour_start) // 3_600_000_000) for r in anomalies.word_rate_anomalies(spark, odd).collect()}
-    assert got == expected
+def test_word_rate_flags_jumps_but_not_busy_hours(spark):
+    # Made-up traffic: 30 hours of four words, one hour ten times as busy, and one in which "d" jumps.
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for hour in range(30):
+        for word in "abcd":
+            n = 10 * (10 if hour == 25 else 1) * (9 if (hour, word) == (28, "d") else 1)
+            rows += [(word, t0 + dt.timedelta(hours=hour, minutes=i % 60)) for i in range(n)]
+    got = anomalies.rate_jumps(spark.createDataFrame(rows, "word string, arrival_ts timestamp")).collect()
+    assert [(r.word, r.hour_start.astimezone(dt.timezone.utc).hour) for r in got] == [("d", 4)]
 
 
 def test_counter_latency_rank_bounds(spark, odd):

@@ -21,7 +21,7 @@ def _records(spark, lines):
 
 
 def test_tagged_count_of_three_records(spark):
-    # Three key/value records made up for the test, one without a payload.
+    # Three key/value records, one without a payload.
     df = _records(spark, ["data=first data || key1=r1v1 || key2=", "data=second data || key1=r2v1 || key2=r2v2",
                           "key1=r3v1"])
     got = {r.word: (r.n, list(r.tags)) for r in words.tagged_payload_counts(df, "key1").collect()}
@@ -55,7 +55,7 @@ def test_sliding_word_count_transcript(spark):
 
 
 def _feeder(spark):
-    # A six-step script and a one-step script made up for the test.
+    # A six-step script and a one-step script.
     scripts = spark.createDataFrame(
         [("s1", "simple", ["minsec", "secondscounter"], "loopmode", T0),
          ("s2", "simple", ["secondscounter"], "loopmode", T0)],
@@ -130,3 +130,8 @@ def test_operator_helpers(spark):
     ts = spark.createDataFrame([(T0,), (T0 + dt.timedelta(seconds=7.55),)], "ts timestamp")
     got = sorted(str(r.elapsed) for r in TL.with_elapsed(ts, "ts").collect())
     assert got == ["0.0", "7.5"]
+
+
+def test_delay_with_a_line_break_is_not_valid(spark):
+    df = spark.createDataFrame([("1.5s",), ("1.5s\n",), ("2s\r\n",)], "delay string")
+    assert [r.v for r in df.select(TL.delay_is_valid("delay").alias("v")).collect()] == [True, False, False]

@@ -10,6 +10,7 @@ import pytest
 
 from streamtally.plans import messages, streams
 from streamtally.plans import words as WP
+from streamtally.streaming import runner as S
 from tests.compare import assert_same, duck, spark_rows
 
 
@@ -136,7 +137,7 @@ def test_watermark_closes_windows_in_order(spark, scratch):
                 "line": words}
         pq.write_table(pa.table(rows, schema=schema), os.path.join(table_dir, name))
 
-    # Fifteen one-word lines landed in four batches, then a heartbeat and a late line, made up for the test.
+    # Fifteen one-word lines landed in four batches, then a heartbeat and a late line.
     for i, (sec, ids) in enumerate([(1, range(1, 7)), (4, range(7, 10)), (7, range(10, 14)), (10, range(14, 16))]):
         land(f"part-{i}.parquet", sec, [str(x) for x in ids])
         streams.watermarked_word_counts(spark, folder, "15 seconds", "3 seconds", work=work)
@@ -235,3 +236,23 @@ def test_arrival_batching_stamps_every_row(spark, odd):
         assert r.processed_at is not None
         stamps.setdefault(r.batch_id, set()).add(r.processed_at)
     assert all(len(s) == 1 for s in stamps.values())
+
+
+def test_stream_jobs_take_uris_and_an_interval(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/record_lines.parquet").count()
+    batches = streams.arrival_batching(spark, f"file://{odd}", work=f"file://{scratch}/a", every="1 second")
+    assert batches.count() == lines and not spark.streams.active
+    assert streams.per_record_sink(spark, f"file://{odd}", work=f"file://{scratch}/b").count() > 0
+
+
+def test_each_batch_is_merged_once(spark, scratch):
+    from pyspark.sql import functions as F
+
+    landed, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    spark.range(9).repartition(9).write.parquet(landed)
+    source = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(landed)
+    total = lambda df: df.groupBy().agg(F.sum("id").alias("id"))
+    S.run_partials(source, lambda b, _: total(b), out, os.path.join(scratch, "c"), merge=total, compact_every=3)
+    segments = spark.read.parquet(os.path.join(out, "compacted"))
+    assert segments.count() == spark.read.parquet(out + "/batch_id=*").count() // 3
+    assert segments.agg(F.sum("id")).first()[0] == total(S.read_partials(spark, out)).first()[0] == 36
