@@ -3,8 +3,7 @@
 Counts run as a partial aggregate before the shuffle (map-side combine) and
 a final aggregate after it, so one shuffle per count. Tag lists keep one
 entry per occurrence, ordered by the caller's sequence columns: the list is
-the result's meaning, so its size grows with the word's count. Bounded-size
-alternatives are in :mod:`streamtally.operators.tags`.
+the result's meaning, so its size grows with the word's count.
 """
 
 from __future__ import annotations

@@ -1,8 +1,7 @@
 """Live sources: Kafka topics and TCP text sockets.
 
-Both give the same columns as the landed tables, so every job that reads
-``string_messages``, ``avro_messages`` or ``text_lines`` as a stream can read
-a live source instead. The Kafka source needs Spark's Kafka connector on the
+Both give the same columns as the landed tables. Stream jobs that need one
+table take such a source in place of the folder. The Kafka source needs Spark's Kafka connector on the
 classpath. The socket source keeps no offsets and cannot replay after a
 failure; it serves demonstrations, not production ingestion.
 """

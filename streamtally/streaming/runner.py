@@ -39,13 +39,18 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str | DataFrame, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Read landed table ``name`` under ``folder`` as a stream with its declared schema.
 
+    In place of a folder this takes a streaming frame with the table's
+    columns, such as a live topic, and returns those columns.
+
     A table stored as a folder of files is streamed directly; a table stored
     as a single file is streamed from ``folder`` with a file-name filter.
     """
+    if isinstance(folder, DataFrame):
+        return folder.select(*SCHEMAS[name].names)
     path = table_path(folder, name)
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:

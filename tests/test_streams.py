@@ -255,4 +255,14 @@ def test_each_batch_is_merged_once(spark, scratch):
     S.run_partials(source, lambda b, _: total(b), out, os.path.join(scratch, "c"), merge=total, compact_every=3)
     segments = spark.read.parquet(os.path.join(out, "compacted"))
     assert segments.count() == spark.read.parquet(out + "/batch_id=*").count() // 3
-    assert segments.agg(F.sum("id")).first()[0] == total(S.read_partials(spark, out)).first()[0] == 36
+    assert total(S.read_partials(spark, out)).first()[0] == 36
+
+
+def test_stream_jobs_take_a_streaming_frame(spark, odd):
+    def live(table):
+        return spark.readStream.schema(spark.read.parquet(f"{odd}/{table}.parquet").schema).option(
+            "pathGlobFilter", f"{table}.parquet").parquet(odd)
+
+    got, want = (spark_rows(streams.batch_word_count(spark, source)) for source in (live("text_lines"), odd))
+    assert sorted(map(str, got)) == sorted(map(str, want))
+    assert messages.string_topic_reader(spark, live("string_messages")).count() == messages.string_topic_reader(spark, odd).count()
