@@ -105,3 +105,9 @@ def test_licences(spark):
         (3, 0, None, None, "", "all-rights-reserved"), (3000, 0, None, None, "", ""),
     ]
     assert licenses.scan(df.limit(0)).count() == 0
+
+
+def test_every_notice_of_one_document_is_found(spark):
+    text = " x ".join(notice for _, notice, _ in licenses.TEMPLATES)
+    found = licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found.labels == ",".join(sorted({label for label, _, _ in licenses.TEMPLATES} | {"apache"}))
