@@ -7,17 +7,22 @@ and long, little-endian IEEE floats, length-prefixed bytes and strings,
 records field by field, unions as a branch index then the value, enums as
 an index, arrays and maps as counted blocks, and fixed as raw bytes.
 
-A schema is compiled once into nested closures ``read(buf, pos) -> (value,
-pos)``; a truncated body raises :class:`AvroDecodeError`.
+Whole Arrow batches are decoded field by field: numpy reads a field of all
+records of one schema at once. Only fields of rarer types (arrays, maps,
+enums, fixed, nested records and the like) are read value by value, by nested
+closures ``read(buf, pos) -> (value, pos)`` that a schema is compiled into; a
+truncated value raises :class:`AvroDecodeError` there.
 """
 
 from __future__ import annotations
 
-import json
 import struct
 from collections.abc import Callable
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
+
 Reader = Callable[[bytes, int], tuple[Any, int]]
 
 
@@ -191,149 +196,233 @@ def _register(schema: dict, names: dict[str, Reader], reader: Reader) -> None:
         names[f"{ns}.{name}"] = reader
 
 
-def compile_registry(schemas: dict[int, str]) -> dict[int, Reader]:
-    """Compile ``{schema_id: schema_json}`` into ``{schema_id: reader}``."""
-    return {sid: compile_schema(json.loads(text)) for sid, text in schemas.items()}
+class Cursor:
+    """Places in the bodies of many records, which are read field by field for all records at once.
 
+    ``rows`` arguments hold the numbers of the records to read; results have
+    a value for every record. Records that turn out incomplete leave ``good``.
+    """
 
-def decode_exact(reader: Reader, body: bytes) -> Any:
-    """Decode one value that must use every byte of ``body``."""
-    value, pos = reader(body, 0)
-    if pos != len(body):
-        raise AvroDecodeError("trailing bytes")
-    return value
+    def __init__(self, data: np.ndarray, at: np.ndarray, stop: np.ndarray):
+        self.data, self.at, self.stop = data, at.copy(), stop
+        self.good = np.ones(len(at), dtype=bool)
+
+    def holding(self, rows: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+        """Those of ``rows`` that have ``size`` more bytes."""
+        size = np.broadcast_to(size, self.at.shape)[rows]
+        enough = self.good[rows] & (size >= 0) & (size <= self.stop[rows] - self.at[rows])
+        self.good[rows[~enough]] = False
+        return rows[enough]
+
+    def longs(self, rows: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(self.at), dtype=np.uint64)
+        for shift in range(0, 70, 7):
+            rows = self.holding(rows, 1)
+            byte = self.data[self.at[rows]]
+            self.at[rows] += 1
+            found[rows] |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
+            rows = rows[byte > 0x7F]
+            if not len(rows):
+                break
+        self.good[rows] = False
+        return (found >> np.uint64(1)).view(np.int64) ^ -(found & np.uint64(1)).view(np.int64)
+
+    def doubles(self, rows: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(self.at))
+        rows = self.holding(rows, 8)
+        found[rows] = self.data[self.at[rows, None] + np.arange(8)].view("<f8")[:, 0]
+        self.at[rows] += 8
+        return found
+
+    def texts(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of strings in ``data``."""
+        size = self.longs(rows)
+        rows = self.holding(rows, size)
+        start = self.at.copy()
+        self.at[rows] += size[rows]
+        try:
+            text_array(self.data, start[rows], size[rows], np.ones(len(rows), dtype=bool))
+        except pa.ArrowInvalid:
+            for row in rows:
+                try:
+                    self.data[start[row] : self.at[row]].tobytes().decode("utf-8")
+                except UnicodeDecodeError:
+                    self.good[row] = False
+        return start, size
+
+
+def text_array(data: np.ndarray, start: np.ndarray, size: np.ndarray, valid: np.ndarray) -> pa.Array:
+    """Strings that lie in ``data``; raises an error if one isn't UTF-8."""
+    size = np.where(valid, size, 0)
+    ends = np.r_[0, np.cumsum(size)]
+    content = data[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
+    buffers = [pa.py_buffer(b) for b in (np.packbits(valid, bitorder="little"), ends, content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(size), buffers).cast(pa.large_string())
+
+
+class Column:
+    """Values of one output field, put in by the readers of its writer types; what doesn't fit ``kind`` stays null."""
+
+    def __init__(self, kind: str, data: np.ndarray, n: int):
+        self.kind, self.data = kind, data
+        self.valid = np.zeros(n, dtype=bool)
+        self.values = np.zeros(n, dtype=np.float64 if kind == "double" else np.int64)  # of a text: where it starts
+        self.size = np.zeros(n, dtype=np.int64)
+        self.single: dict[int, str] = {}  # texts that don't lie in ``data``
+
+    def put_numbers(self, places: np.ndarray, values: np.ndarray) -> None:
+        if self.kind == "string" or (self.kind != "double" and values.dtype.kind == "f"):
+            return
+        self.values[places] = values
+        self.valid[places] = (values == values.astype(np.int32)) if self.kind == "int" else True
+
+    def put_texts(self, places: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
+        if self.kind == "string":
+            self.values[places], self.size[places], self.valid[places] = start, size, True
+
+    def put_one(self, place: int, value: Any) -> None:
+        if isinstance(value, str) and self.kind == "string":
+            self.single[place] = value
+            self.valid[place] = True
+        elif isinstance(value, (int, float)) and not isinstance(value, bool):
+            self.put_numbers(np.array([place]), np.array([value]))
+
+    def array(self) -> pa.Array:
+        if self.kind != "string":
+            kind = {"int": pa.int32(), "double": pa.float64()}.get(self.kind, pa.int64())
+            return pa.array(np.where(self.valid, self.values, 0), mask=~self.valid).cast(kind)
+        for place in self.single:
+            self.size[place] = 0
+        texts = text_array(self.data, self.values, self.size, self.valid)
+        if not self.single:
+            return texts
+        return pa.array([self.single.get(i, t) if v else None for i, (t, v) in enumerate(zip(texts.to_pylist(), self.valid))], pa.large_string())
+
+
+# Reads one field of the records ``rows``, which stand at ``places`` of the output column (None: not wanted).
+FieldReader = Callable[[Cursor, np.ndarray, np.ndarray, "Column | None"], None]
+
+
+def _field_ints(cur: Cursor, rows: np.ndarray, places: np.ndarray, out: Column | None) -> None:
+    values = cur.longs(rows)
+    cur.good[rows] &= values[rows] == values[rows].astype(np.int32)
+    if out:
+        out.put_numbers(places[rows], values[rows])
+
+
+def _field_longs(cur: Cursor, rows: np.ndarray, places: np.ndarray, out: Column | None) -> None:
+    values = cur.longs(rows)
+    if out:
+        out.put_numbers(places[rows], values[rows])
+
+
+def _field_doubles(cur: Cursor, rows: np.ndarray, places: np.ndarray, out: Column | None) -> None:
+    values = cur.doubles(rows)
+    if out:
+        out.put_numbers(places[rows], values[rows])
+
+
+def _field_texts(cur: Cursor, rows: np.ndarray, places: np.ndarray, out: Column | None) -> None:
+    start, size = cur.texts(rows)
+    rows = rows[cur.good[rows]]
+    if out:
+        out.put_texts(places[rows], start[rows], size[rows])
+
+
+_COLUMNAR: dict[str, FieldReader] = {
+    "null": lambda cur, rows, places, out: None,
+    "int": _field_ints,
+    "long": _field_longs,
+    "double": _field_doubles,
+    "string": _field_texts,
+}
 
 
-def decode_frame(readers: dict[int, Reader], raw: bytes | None) -> tuple[int | None, str | None, Any]:
-    """Split and decode a registry frame: ``(schema_id, reason, value)``.
+def _field_reader(schema: Any, names: dict[str, Reader]) -> FieldReader:
+    """Reader of one field: by column for common types and unions of them, else value by value."""
+    kind = schema.get("type") if isinstance(schema, dict) else schema
+    if isinstance(kind, str) and kind in _COLUMNAR:
+        return _COLUMNAR[kind]
+    if isinstance(schema, list) and all(isinstance(s, str) and s in _COLUMNAR for s in schema):
+        branches = [_COLUMNAR[s] for s in schema]
 
-    ``reason`` is None for a complete decode, else ``null_value``,
-    ``short_frame``, ``bad_magic``, ``unknown_schema`` or ``bad_body``,
-    checked in that order. ``schema_id`` is None for frames under 5 bytes.
-    """
-    if raw is None:
-        return None, "null_value", None
-    if len(raw) < 5:
-        return None, "short_frame", None
-    sid = int.from_bytes(raw[1:5], "big", signed=True)
-    if raw[0] != 0:
-        return sid, "bad_magic", None
-    reader = readers.get(sid)
-    if reader is None:
-        return sid, "unknown_schema", None
-    try:
-        return sid, None, decode_exact(reader, raw[5:])
-    except (AvroDecodeError, RecursionError):
-        return sid, "bad_body", None
-
-
-def convert(value: Any, kind: str) -> Any:
-    """Coerce a decoded value to an output kind; null when it does not fit."""
-    if value is None:
-        return None
-    if kind == "string":
-        return value if isinstance(value, str) else None
-    if kind in ("int", "long", "timestamp_millis"):
-        if isinstance(value, bool) or not isinstance(value, int):
-            return None
-        if kind == "int" and not -(1 << 31) <= value < (1 << 31):
-            return None
-        if not -(1 << 63) <= value < (1 << 63):
-            return None
-        return value
-    if kind == "double":
-        if isinstance(value, bool) or not isinstance(value, (int, float)):
-            return None
-        return float(value)
-    return None
-
-
-def compile_projection(schema: Any, fields: list[tuple[str, str]]) -> Callable[[bytes], list]:
-    """Compile a writer schema into a reader of the output ``fields`` of one body.
-
-    For a record schema each field is read in writer order and, when it is
-    one of the output fields, converted straight into that output slot; no
-    per-record dictionary is built. Other schemas decode fully and give no
-    fields. The body must be used completely.
-    """
-    names: dict[str, Reader] = {}
-    slots = {name: (i, kind) for i, (name, kind) in enumerate(fields)}
-    n = len(fields)
-    if isinstance(schema, dict) and schema.get("type") in ("record", "error"):
-        # Compiling the whole record first registers its name, which its fields may refer to.
-        compile_schema(schema, names)
-        steps = []
-        for f in schema["fields"]:
-            slot = slots.get(f["name"])
-            steps.append((compile_schema(f["type"], names), slot[0] if slot else -1, slot[1] if slot else ""))
-
-        def project(body: bytes) -> list:
-            out = [None] * n
-            pos = 0
-            for reader, idx, kind in steps:
-                value, pos = reader(body, pos)
-                if idx >= 0:
-                    out[idx] = convert(value, kind)
-            if pos != len(body):
-                raise AvroDecodeError("trailing bytes")
-            return out
-
-        return project
+        def read_union(cur: Cursor, rows: np.ndarray, places: np.ndarray, out: Column | None) -> None:
+            branch = cur.longs(rows)
+            cur.good[rows] &= (branch[rows] >= 0) & (branch[rows] < len(branches))
+            rows = rows[cur.good[rows]]
+            for i, read in enumerate(branches):
+                own = rows[branch[rows] == i]
+                if len(own):
+                    read(cur, own, places, out)
+
+        return read_union
     reader = compile_schema(schema, names)
 
-    def project_other(body: bytes) -> list:
-        decode_exact(reader, body)
-        return [None] * n
+    def read_each(cur: Cursor, rows: np.ndarray, places: np.ndarray, out: Column | None) -> None:
+        for row in rows[cur.good[rows]].tolist():
+            try:
+                value, used = reader(cur.data[cur.at[row] : cur.stop[row]].tobytes(), 0)
+            except (AvroDecodeError, RecursionError):
+                cur.good[row] = False
+                continue
+            cur.at[row] += used
+            if out:
+                out.put_one(int(places[row]), value)
+
+    return read_each
+
 
-    return project_other
+# Name of the only field of a schema that isn't a record.
+WHOLE = ""
 
 
-def decode_batch_columns(
-    readers: dict[int, Reader], values: list, keys: list, fields: list[tuple[str, str]],
-    projections: dict[int, Callable[[bytes], list]] | None = None,
-) -> dict[str, list]:
-    """Decode one batch of framed values and keys into output columns.
+def compile_fields(schema: Any) -> list[tuple[str, FieldReader]]:
+    """Name and reader of each field of a writer schema, in writing order."""
+    if not (isinstance(schema, dict) and schema.get("type") in ("record", "error")):
+        return [(WHOLE, _field_reader(schema, {}))]
+    names: dict[str, Reader] = {}
+    compile_schema(schema, names)  # registers the record's name, which its fields may refer to
+    return [(f["name"], _field_reader(f["type"], names)) for f in schema["fields"]]
+
 
-    ``projections`` (from :func:`compile_projection`, by schema id) read the
-    output fields of values directly; keys are decoded whole and kept when
-    they are strings.
+def decode_frames(
+    schemas: dict[int, list[tuple[str, FieldReader]]], frames: pa.Array, fields: list[tuple[str, str]]
+) -> tuple[pa.Array, pa.Array, list[pa.Array]]:
+    """Schema ids, reasons and the output ``fields`` of a batch of registry frames.
+
+    The reason is null for a complete decode, else ``null_value``,
+    ``short_frame``, ``bad_magic``, ``unknown_schema`` or ``bad_body``,
+    checked in that order. The id is null for frames under 5 bytes. A body
+    must be used completely.
     """
-    n = len(fields)
-    sids, reasons, key_names = [], [], []
-    cols: list[list] = [[] for _ in range(n)]
-    empty = [None] * n
-    for raw_value, raw_key in zip(values, keys):
-        row = empty
-        if raw_value is None:
-            sid, reason = None, "null_value"
-        elif len(raw_value) < 5:
-            sid, reason = None, "short_frame"
-        else:
-            sid = int.from_bytes(raw_value[1:5], "big", signed=True)
-            if raw_value[0] != 0:
-                reason = "bad_magic"
-            elif sid not in readers:
-                reason = "unknown_schema"
-            else:
-                try:
-                    if projections is not None:
-                        row = projections[sid](raw_value[5:])
-                    else:
-                        rec = decode_exact(readers[sid], raw_value[5:])
-                        rec = rec if isinstance(rec, dict) else {}
-                        row = [convert(rec.get(name), kind) for name, kind in fields]
-                    reason = None
-                except (AvroDecodeError, RecursionError):
-                    reason = "bad_body"
-        sids.append(sid)
-        reasons.append(reason)
-        if raw_key is None:
-            key_names.append(None)
-        else:
-            _, key_reason, key_value = decode_frame(readers, raw_key)
-            key_names.append(key_value if key_reason is None and isinstance(key_value, str) else None)
-        for i in range(n):
-            cols[i].append(row[i])
-    out = {"schema_id": sids, "reason": reasons, "key_name": key_names}
-    out.update({name: cols[i] for i, (name, _) in enumerate(fields)})
-    return out
+    n = len(frames)
+    frames = frames.cast(pa.large_binary())
+    _, offsets, content = frames.buffers()
+    bounds = np.frombuffer(offsets, dtype=np.int64)[frames.offset : frames.offset + n + 1] if n else np.zeros(1, dtype=np.int64)
+    data = np.frombuffer(content, dtype=np.uint8) if content is not None and content.size else np.zeros(0, dtype=np.uint8)
+    start, stop = bounds[:-1], bounds[1:]
+    present = frames.is_valid().to_numpy(zero_copy_only=False)
+    framed = np.flatnonzero(present & (stop - start >= 5))
+    ids = np.zeros(n, dtype=np.int32)
+    ids[framed] = data[start[framed, None] + np.arange(1, 5)].view(">i4")[:, 0]
+    reasons = np.where(present, "short_frame", "null_value").astype(object)
+    reasons[framed] = "bad_magic"
+    columns = [Column(kind, data, n) for _, kind in fields]
+    wanted = {name: column for (name, _), column in zip(fields, columns)}
+
+    plain = framed[data[start[framed]] == 0]
+    for schema_id in np.unique(ids[plain]).tolist():
+        places = plain[ids[plain] == schema_id]
+        if schema_id not in schemas:
+            reasons[places] = "unknown_schema"
+            continue
+        cur = Cursor(data, start[places] + 5, stop[places])
+        for name, read in schemas[schema_id]:
+            read(cur, np.flatnonzero(cur.good), places, wanted.get(name))
+        good = cur.good & (cur.at == cur.stop)
+        reasons[places] = np.where(good, None, "bad_body")
+        for column in columns:
+            column.valid[places[~good]] = False
+    unframed = np.ones(n, dtype=bool)
+    unframed[framed] = False
+    return pa.array(ids, mask=unframed), pa.array(reasons, pa.large_string()), [c.array() for c in columns]

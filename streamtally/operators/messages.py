@@ -106,15 +106,12 @@ def decode_avro(
     registry = dict(schemas)
 
     def decode_batches(batches):
-        readers = avro_binary.compile_registry(registry)
-        projections = {
-            sid: avro_binary.compile_projection(json.loads(text), field_list) for sid, text in registry.items()
-        }
+        compiled = {sid: avro_binary.compile_fields(json.loads(text)) for sid, text in registry.items()}
         for batch in batches:
-            out = {c: batch.column(c).to_pylist() for c in keep}
-            values, keys = batch.column("__value").to_pylist(), batch.column("__key").to_pylist()
-            out.update(avro_binary.decode_batch_columns(readers, values, keys, field_list, projections))
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+            ids, reasons, columns = avro_binary.decode_frames(compiled, batch.column("__value"), field_list)
+            _, _, names = avro_binary.decode_frames(compiled, batch.column("__key"), [(avro_binary.WHOLE, "string")])
+            arrays = [*[batch.column(c) for c in keep], ids, reasons, *names, *columns]
+            yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(arrays, arrow_schema)], schema=arrow_schema)
 
     decoded = spread(inp).mapInArrow(decode_batches, out_schema)
     restore = {c: F.timestamp_micros(c) for c in ts_cols}

@@ -152,3 +152,22 @@ def test_recursive_writer_schema(spark):
     schemas[7] = json.dumps(node)
     d = M.decode_avro(_messages(spark, [frame(7, body)]), schemas).first()
     assert d.reason is None and d.javaprocessname == "a"
+
+
+def test_rarer_field_types_and_broken_text(spark):
+    # A schema with an enum, an array and a mixed union, made up for the test.
+    schema = {"type": "record", "name": "R", "fields": [
+        {"name": "note", "type": {"type": "enum", "name": "E", "symbols": ["low", "high"]}},
+        {"name": "tags", "type": {"type": "array", "items": "string"}},
+        {"name": "cpuconsumed", "type": ["null", "int", "double"]},
+        {"name": "javaprocessname", "type": "string"}]}
+    tags = b"\x04" + enc_str("a") + enc_str("b") + b"\x00"
+    values = [
+        frame(5, b"\x02" + tags + b"\x02" + zigzag(-7) + enc_str("é")),
+        frame(5, b"\x00" + tags + b"\x04" + struct.pack("<d", 0.5) + enc_str("")),
+        frame(5, b"\x00" + tags + b"\x06" + enc_str("no such branch")),
+        frame(5, b"\x00" + tags + b"\x00" + b"\x04\xc3\x28"),
+    ]
+    d = M.decode_avro(_messages(spark, values), SCHEMAS | {5: json.dumps(schema)}).orderBy("offset").collect()
+    assert [(r.reason, r.note, r.cpuconsumed, r.javaprocessname) for r in d] == [
+        (None, "high", -7.0, "é"), (None, "low", 0.5, ""), ("bad_body", None, None, None), ("bad_body", None, None, None)]
