@@ -9,6 +9,8 @@ bucket, however hot the source is.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +22,9 @@ from streamtally.operators.counts import merge_copies
 from streamtally.operators.sequences import running_max
 from streamtally.plans import duck_sql as D
 from streamtally.plans.streams import redelivery_dedup
-from streamtally.sources.sinks import materialize
+from streamtally.sources.sinks import materialize, new_run_dir
 from streamtally.sources.tables import read_table
+from streamtally.streaming import runner as S
 
 MINSEC_PATTERN = r"^\[([0-5][0-9])\]\[([0-5][0-9])\.([0-9])\]$"
 
@@ -155,20 +158,35 @@ def late_line_audit(spark: SparkSession, folder: str, lateness_seconds: int = 60
 
 
 def late_row_drops(
-    spark: SparkSession, folder: str, size: str = "16 seconds", slide: str = "8 seconds", delay_seconds: int = 10
+    spark: SparkSession,
+    folder: str,
+    size: str = "16 seconds",
+    slide: str = "8 seconds",
+    delay: str = "10 seconds",
+    work: str | None = None,
+    max_files_per_trigger: int | None = 1,
 ) -> DataFrame:
-    """Per sliding window, rows a watermarked stream would drop as too late.
+    """Per sliding window, the landed rows and how many of them a watermarked stream dropped.
 
-    Lines land in line_id order; the watermark when a line lands is the
-    newest earlier arrival minus ``delay_seconds``. A row is dropped from a
-    window whose end is not after that watermark, as Structured Streaming
-    does for windowed aggregates in append mode.
+    A stream counts the rows of each window and forgets the window once the
+    watermark, ``delay`` behind the newest arrival, has passed its end. Rows
+    that land later are missing from its count. The watermark moves between
+    micro-batches, so nothing is dropped from a table landed as one file.
     """
-    lines = with_landing_high(_distinct_lines(spark, folder, ("line_id", "arrival_ts")))
-    windows = W.with_window(lines, "arrival_ts", size, slide)
-    dropped = F.unix_micros("window_end") <= F.unix_micros("high") - delay_seconds * 1_000_000
-    return windows.groupBy("window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(dropped, 1)).alias("n_dropped")
+    run = work or new_run_dir(spark, "late_row_drops")
+    lines = S.stream_table(spark, folder, "record_lines", max_files_per_trigger).select("arrival_ts")
+    window = F.window("arrival_ts", size, slide).alias("w")
+    counts = lines.withWatermark("arrival_ts", delay).groupBy(window).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
+    newest = lambda df: df.groupBy("window_start", "window_end").agg(F.max("n").alias("n"))  # counts only grow
+    out = os.path.join(run, "output")
+    S.run_partials(
+        counts, lambda batch, _: batch, out, os.path.join(run, "checkpoint"), merge=newest, output_mode="update"
+    )
+    landed = W.with_window(read_table(spark, folder, "record_lines").select("arrival_ts"), "arrival_ts", size, slide)
+    landed = landed.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("n_rows"))
+    return landed.join(newest(S.read_partials(spark, out)), ["window_start", "window_end"], "left").select(
+        "window_start", "window_end", "n_rows", (F.col("n_rows") - F.coalesce("n", F.lit(0))).alias("n_dropped")
     )
 
 

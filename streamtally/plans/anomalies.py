@@ -17,19 +17,21 @@ from streamtally.functions import clock as CK
 from streamtally.operators.counts import merge_copies
 from streamtally.plans.messages import decoded_metrics
 from streamtally.plans.words import payload_tokens
+from streamtally.sources.sinks import materialize
 from streamtally.sources.tables import read_table
 
-# Scale factor turning a median absolute deviation into a normal standard deviation.
 # Least deviation of a metric, as a part of its median.
 LEAST_SPREAD = 0.05
 
+# Scale factor turning a median absolute deviation into a normal standard deviation.
 MAD_TO_SIGMA = 1.4826
 
 
 def _valid_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Decodable metric records, redeliveries counted once."""
+    """Decodable metric records, redeliveries counted once; written, since the jobs read them several times."""
     d = decoded_metrics(spark, folder, with_key=False).where(F.col("reason").isNull())
-    return merge_copies(d, ["topic", "partition", "offset"])
+    d = d.select("topic", "partition", "offset", "timestamp", "javaprocessname", "cpuconsumed", "memoryconsumed")
+    return materialize(spark, merge_copies(d, ["topic", "partition", "offset"]), "valid_metrics")
 
 
 def process_metric_clusters(spark: SparkSession, folder: str, k: int = 3, seed: int = 7) -> DataFrame:

@@ -211,7 +211,7 @@ def device_status_latest(
 
     S.run_partials(msgs, per_batch, out, ckpt, merge=merge)
     latest = merge(S.read_partials(spark, out))
-    return latest.select("device", F.col("r.timestamp").alias("last_ts"), "r.status", "r.temp", "r.fw")
+    return S.publish(latest.select("device", F.col("r.timestamp").alias("last_ts"), "r.status", "r.temp", "r.fw"), out)
 
 
 # --- Avro process metrics ---------------------------------------------------
@@ -324,10 +324,10 @@ def process_metric_latest(
 
     S.run_partials(msgs, per_batch, out, ckpt, merge=merge)
     latest = merge(S.read_partials(spark, out))
-    return latest.select(
+    return S.publish(latest.select(
         "javaprocessname", F.col("r.timestamp").alias("last_ts"), "r.processid", "r.cpuconsumed",
         "r.memoryconsumed", F.col("n").alias("n_records"),
-    )
+    ), out)
 
 
 def process_metric_minutely(

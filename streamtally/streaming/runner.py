@@ -19,6 +19,7 @@ stop) unless a processing-time trigger is given.
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,14 @@ from streamtally.sources.tables import SCHEMAS, table_path
 COMPACT_EVERY = 100
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path``, which may be a URI of any file system Spark knows, is a single file."""
+def _store(spark: SparkSession, path: str) -> tuple:
+    """File system and location of ``path``, which may be a URI of any file system Spark knows."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
-    store = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    store, at = _store(spark, path)
     return store.exists(at) and store.getFileStatus(at).isFile()
 
 
@@ -105,6 +110,7 @@ def run_partials(
     extra: Callable[[DataFrame, int], None] | None = None,
     merge: Callable[[DataFrame], DataFrame] | None = None,
     compact_every: int = COMPACT_EVERY,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Reduce each micro-batch with ``per_batch`` and store it under ``batch_id=<id>``.
 
@@ -129,7 +135,7 @@ def run_partials(
             merged = merge(own.drop("batch_id"))
             merged.write.mode("overwrite").parquet(os.path.join(path, "compacted", f"upto={batch_id}"))
 
-    w = df.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    w = df.writeStream.foreachBatch(handle).outputMode(output_mode).option("checkpointLocation", checkpoint)
     return _await(_trigger(w, processing_time).start(), processing_time)
 
 
@@ -169,6 +175,25 @@ def read_partials(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return segments.unionByName(batches.where(F.col("batch_id") > last))
 
 
+def publish(result: DataFrame, path: str) -> DataFrame:
+    """Write the current result of a stream job beside its partials at ``path`` and return the written table.
+
+    Each call writes a new version, so :func:`read_published` always finds a
+    complete one, also while the job runs again.
+    """
+    version = os.path.join(path, "result", f"version={time.time_ns()}")
+    result.write.parquet(version)
+    return result.sparkSession.read.schema(result.schema).parquet(version)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete result of the stream job whose partials are at ``path``."""
+    store, at = _store(spark, os.path.join(path, "result"))
+    versions = [str(found.getPath()) for found in store.listStatus(at)]
+    done = [v for v in versions if _is_file(spark, os.path.join(v, "_SUCCESS"))]
+    return spark.read.parquet(max(done, key=lambda v: int(v.rpartition("=")[2])))
+
+
 def run_foreach(
     df: DataFrame,
     writer,

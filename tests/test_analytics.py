@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from streamtally.plans import activity, anomalies, words
 from tests.test_parsing import jvm_split
 
@@ -86,26 +90,19 @@ def test_tag_sample_sizes_and_members(spark, odd):
         assert not (Counter(r.sample) - Counter(pool))
 
 
-def test_late_row_drops_brute_force(spark, odd):
-    rows = {r.line_id: r.arrival_ts for r in _lines(spark, odd, "record_lines")}
-    order = sorted(rows)
-    high = None
-    per_window: dict = defaultdict(lambda: [0, 0])
-    for lid in order:
-        us = _us(rows[lid])
-        for k in (0, 1):
-            start = (us // 8_000_000 - k) * 8_000_000
-            end = start + 16_000_000
-            cell = per_window[start]
-            cell[0] += 1
-            if high is not None and end <= high - 10_000_000:
-                cell[1] += 1
-        high = us if high is None else max(high, us)
-    got = {}
-    for r in activity.late_row_drops(spark, odd).collect():
-        start = _us(r.window_start)
-        got[start] = [r.n_rows, r.n_dropped]
-    assert got == dict(per_window)
+def test_late_row_drops(spark, scratch):
+    # Made-up lines, one per file; the fourth lands when the watermark has long passed its windows.
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    folder = os.path.join(scratch, "record_lines.parquet")
+    os.makedirs(folder)
+    for i, second in enumerate([0, 100, 200, 0, 201]):
+        row = {"line_id": [i], "source": ["s"], "arrival_ts": [t0 + dt.timedelta(seconds=second)], "line": ["data=x"]}
+        schema = pa.schema({"line_id": pa.int64(), "source": pa.string(), "arrival_ts": pa.timestamp("us", "UTC"), "line": pa.string()})
+        path = os.path.join(folder, f"part-{i}.parquet")
+        pq.write_table(pa.table(row, schema=schema), path)
+        os.utime(path, (1_700_000_000 + 10 * i,) * 2)
+    got = {_us(r.window_start) // 1_000_000 - int(t0.timestamp()): (r.n_rows, r.n_dropped) for r in activity.late_row_drops(spark, scratch).collect()}
+    assert got == {-8: (2, 1), 0: (2, 1), 88: (1, 0), 96: (1, 0), 192: (2, 0), 200: (2, 0)}
 
 
 def test_metric_flags_are_outliers(spark, odd):
@@ -118,8 +115,6 @@ def test_metric_flags_are_outliers(spark, odd):
 
 def test_word_rate_flags_jumps_but_not_busy_hours(spark):
     # Made-up traffic: 30 hours of four words, one hour ten times as busy, and one in which "d" jumps.
-    import datetime as dt
-
     t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     rows = []
     for hour in range(30):

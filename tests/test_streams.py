@@ -55,6 +55,8 @@ def test_restart_and_replay_give_bounded_result(spark, odd, job, sql, table):
     _drop_last_commit(work)
     result = job(spark, src, work=work, max_files_per_trigger=1)
     assert_same(result, duck(odd), sql, job.__name__)
+    if job is not streams.redelivery_dedup:  # its output is the table
+        assert_same(S.read_published(spark, os.path.join(work, "output")), duck(odd), sql, "the published table")
 
 
 def test_sliding_word_count_resumes(spark, odd):
