@@ -218,13 +218,13 @@ def counter_latency_profile(spark: SparkSession, folder: str, accuracy: int = 10
 
 
 def source_stratified_sample(
-    spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42, buckets: int = 1024
+    spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42, bucket_lines: int = 4096
 ) -> DataFrame:
     """Exactly ``max(1, round(m * fraction))`` distinct lines of every source of ``m`` lines.
 
     Lines are ordered within their source by a hash of their id (repeatable,
-    and unrelated to content). The hash also picks one of ``buckets``
-    buckets; counting lines per source and bucket and chaining those counts
+    and unrelated to content). The hash also picks one of the source's
+    buckets, of about ``bucket_lines`` lines each; counting lines per source and bucket and chaining those counts
     per source (one row per bucket) shows which buckets are taken whole and
     which single bucket per source is cut, and only that bucket is ranked.
     A hot source is therefore never sorted whole.
@@ -232,8 +232,9 @@ def source_stratified_sample(
     lines = merge_copies(
         read_table(spark, folder, "record_lines").select("line_id", "source", "arrival_ts", "line"), ["line_id"]
     )
-    h = F.xxhash64(F.col("line_id"), F.lit(seed))
-    hashed = lines.withColumn("h", h).withColumn("bucket", F.pmod(F.col("h"), F.lit(buckets)))
+    lines = materialize(spark, lines.withColumn("h", F.xxhash64(F.col("line_id"), F.lit(seed))), "distinct_lines")
+    buckets = lines.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / bucket_lines).alias("buckets"))
+    hashed = lines.join(buckets, "source").withColumn("bucket", F.pmod("h", "buckets")).drop("buckets")
     per_bucket = hashed.groupBy("source", "bucket").agg(F.count(F.lit(1)).alias("n_bucket"))
     chain = Window.partitionBy("source").orderBy("bucket")
     per_bucket = per_bucket.select(

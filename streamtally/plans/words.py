@@ -144,10 +144,10 @@ def distinct_words_per_window(spark: SparkSession, folder: str) -> DataFrame:
 def heavy_hitter_words(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Payload words holding at least ``share`` of all tokens, with their counts.
 
-    Counts are exact (a partial aggregate per word); the total is one
-    scalar aggregate read back to the driver.
+    Counts are exact (a partial aggregate per word) and written once; the
+    total is one scalar aggregate over them.
     """
-    counts = C.count_by(_record_tokens(spark, folder, None), ["word"])
+    counts = materialize(spark, C.count_by(_record_tokens(spark, folder, None), ["word"]), "heavy_hitter_words")
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(share * total)).select("word", F.col("n").alias("n_est"))
 
