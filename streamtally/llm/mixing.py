@@ -1,24 +1,24 @@
 """Mixing sources to target weights by proportionate-fair (Pfair) scheduling.
 
 Each source's documents form blocks, and the mix is a row of slots, one block
-each. A source of weight w may place its i-th block from slot (i - 1) / w on
-(release) and must have placed it by slot i / w (deadline). Taking the
-released block with the earliest deadline in every slot meets all deadlines,
-so no source is ever a whole block away from its share.
-
-Weights are fractions of a round of ``ROUND_SLOTS`` slots, so the order of one
-round is worked out once and repeats. When a source runs out, the others go
-on by their weights among themselves. Every document is placed exactly once.
-
-The schedule depends on the number of sources alone; documents get their
-place from their number within their source, which Spark computes in even
-buckets, however large a source is.
+each. If slots could be shared, each source would get its weight's part of
+every slot, and when a source ran out, the others would go on by their
+weights among themselves. A source may place its i-th block once it would
+have finished i - 1 blocks that way (release), and must have placed it when it
+would have finished i (deadline). Taking the released block with the earliest
+deadline in every slot meets all deadlines, so no source is ever a whole block
+away from its share. Every document is placed exactly once.
+
+Both times are worked out from the exact weights over the whole mix. One task
+deals the slots, since each depends on those before it; it reads one row per
+source, not the documents. These get their place from their number within
+their source, which Spark computes in even buckets, however large a source is.
 """
 
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -27,137 +27,112 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from streamtally.llm.tables import read_columns
+from streamtally.sources.sinks import materialize
 
 BLOCK_DOCS = 64
-ROUND_SLOTS = 1000
 
-# Sources that have a weight of their own by default; smaller ones share one.
-MAX_SOURCES = 100
-
-# Documents that are numbered together.
+# Documents that are numbered together, at most (on average).
 BUCKET_DOCS = 1024
 
-OTHERS = "(others)"
-
-
-def pfair_order(quotas: list[int]) -> list[int]:
-    """Which source takes each of ``sum(quotas)`` slots, so that all stay within one block of their share."""
-    slots = sum(quotas)
-    waiting = [(0, -(-slots // q), s, 1) for s, q in enumerate(quotas) if q]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, int, int]] = []
-    order = []
-    for now in range(slots):
-        while waiting and waiting[0][0] <= now:
-            _, deadline, source, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, source, i))
-        _, source, i = heapq.heappop(ready)
-        order.append(source)
-        if i < quotas[source]:
-            heapq.heappush(waiting, (i * slots // quotas[source], -(-(i + 1) * slots // quotas[source]), source, i + 1))
-    return order
-
-
-def round_quotas(weights: list[float], slots: int = ROUND_SLOTS) -> list[int]:
-    """Slots of a round for each weight: the nearest whole numbers with that sum, at least one each."""
-    slots = max(slots, 2 * len(weights))
-    exact = np.array(weights, dtype=float) / sum(weights) * (slots - len(weights))
-    quotas = np.floor(exact).astype(int)
-    for i in np.argsort(quotas - exact, kind="stable")[: slots - len(weights) - quotas.sum()]:
-        quotas[i] += 1
-    return [int(q) + 1 for q in quotas]
-
-
-@dataclass
-class Stretch:
-    """``rounds`` equal rounds from slot ``start`` on. Each source takes the slots ``places`` of a round."""
-
-    start: int
-    slots: int
-    rounds: int
-    first_block: list[int]
-    places: list[np.ndarray]
-
-
-def schedule(blocks: list[int], quotas: list[int]) -> list[Stretch]:
-    """Stretches that place every block of each source, at most two for each source."""
-    left, done, start, out = list(blocks), [0] * len(blocks), 0, []
-    while any(left):
-        active = [q if n else 0 for q, n in zip(quotas, left, strict=True)]
-        rounds = min(n // q for n, q in zip(left, active, strict=True) if q)
-        if not rounds:  # a last round for the sources that are about to run out
-            rounds, active = 1, [min(q, n) for q, n in zip(active, left, strict=True)]
-        order = np.array(pfair_order(active))
-        out.append(Stretch(start, len(order), rounds, list(done), [np.flatnonzero(order == s) for s in range(len(blocks))]))
-        start += rounds * len(order)
-        left = [n - rounds * q for n, q in zip(left, active, strict=True)]
-        done = [n + rounds * q for n, q in zip(done, active, strict=True)]
-    return out
-
-
-def slots_of(stretches: list[Stretch], source: int, block: np.ndarray) -> np.ndarray:
-    """Slot of each numbered ``block`` of a source."""
-    out = np.zeros(len(block), dtype=np.int64)
-    for s in stretches:
-        places = s.places[source]
-        if len(places):
-            i = block - s.first_block[source]
-            own = (i >= 0) & (i < s.rounds * len(places))
-            out[own] = s.start + i[own] // len(places) * s.slots + places[i[own] % len(places)]
-    return out
-
-
-def default_weights(sizes: DataFrame) -> dict[str, float]:
-    """Weights by the square root of each source's size, which lifts small sources."""
-    largest = sizes.orderBy(F.desc("n"), "group").limit(MAX_SOURCES).collect()
-    return {r["group"]: float(r["n"]) ** 0.5 for r in largest}
+# Slots that are dealt before they are passed on.
+BATCH_SLOTS = 100_000
+
+
+def pfair_order(blocks: Sequence[int], weights: Sequence[float] | None = None) -> Iterator[np.ndarray]:
+    """Which source takes each of ``sum(blocks)`` slots, in batches. Weights are the numbers of blocks by default.
+
+    Time is counted in blocks per weight: at time t, a source of weight w has
+    had w * t blocks of its share, or all it has.
+    """
+    count = np.asarray(blocks, dtype=np.int64)
+    weight = np.asarray(blocks if weights is None else weights, dtype=np.float64)
+    sources = np.flatnonzero(count)
+    ends = count[sources] / weight[sources]
+    by_end = np.argsort(ends, kind="stable")
+    going_on = np.r_[np.cumsum(weight[sources][by_end][::-1])[::-1][1:], 0.0] if len(sources) else np.zeros(0)
+    ends = ends[by_end]
+    filled = np.cumsum(count[sources][by_end]) + ends * going_on
+    of, size = weight.tolist(), count.tolist()
+    ready = [(1 / of[s], s, 1) for s in sources.tolist()]
+    heapq.heapify(ready)
+    waiting: list[tuple[float, int, int]] = []
+    total = sum(size)
+    for start in range(0, total, BATCH_SLOTS):
+        slots = np.arange(start + 1, min(start + BATCH_SLOTS, total) + 1)
+        order = []
+        # A release at the very end of a slot belongs to the next one, also when it is rounded down.
+        for until in (np.interp(slots, np.r_[0, filled], np.r_[0, ends]) * (1 - 1e-12)).tolist():
+            while waiting and (waiting[0][0] < until or not ready):
+                _, s, i = heapq.heappop(waiting)
+                heapq.heappush(ready, (i / of[s], s, i))
+            _, s, i = heapq.heappop(ready)
+            order.append(s)
+            if i < size[s]:
+                heapq.heappush(waiting, (i / of[s], s, i + 1))
+        yield np.array(order)
+
+
+def deal_slots(sizes: DataFrame, block_docs: int) -> DataFrame:
+    """``slot`` of each numbered ``block`` of each ``mix_source`` of ``sizes``, which has n (documents) and weight."""
+
+    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = pd.concat([pd.DataFrame({"mix_source": [], "n": [], "weight": []}), *frames]).sort_values("mix_source")
+        names = found["mix_source"].to_numpy()
+        done, start = np.zeros(len(found), dtype=np.int64), 0
+        for order in pfair_order(-(-found["n"].to_numpy(dtype=np.int64) // block_docs), found["weight"].to_numpy()):
+            dealt = pd.DataFrame({"source": order})
+            block = done[order] + dealt.groupby("source").cumcount().to_numpy()
+            yield pd.DataFrame({"mix_source": names[order], "block": block, "slot": np.arange(start, start + len(order))})
+            np.add.at(done, order, 1)
+            start += len(order)
+
+    return sizes.select("mix_source", "n", "weight").coalesce(1).mapInPandas(deal, "mix_source string, block long, slot long")
+
+
+def with_weights(sizes: DataFrame, weights: dict[str, float] | None) -> DataFrame:
+    """``sizes`` with the ``weight`` of each source.
+
+    By default that is the square root of its size, which lifts small sources.
+    """
+    if not weights:
+        return sizes.withColumn("weight", F.sqrt("n"))
+    if min(weights.values()) <= 0:
+        raise ValueError("weights must be above 0")
+    given = sizes.sparkSession.createDataFrame([(k, float(w)) for k, w in weights.items()], "mix_source string, weight double")
+    mean = sum(weights.values()) / len(weights)
+    return sizes.join(given, "mix_source", "left").fillna(mean, "weight")
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = BLOCK_DOCS) -> DataFrame:
     """``docs`` with ``mix_slot`` and ``mix_position``; sorting by the latter gives the mix.
 
     ``docs`` needs doc_id and source. ``weights`` maps sources to weights
-    above 0; sources it doesn't name are mixed as one source with the mean
-    weight. A null source counts as the source "". Documents of a source are
-    ordered by a hash of their id; repeated rows are placed each on their own.
-    Columns of ``docs`` that have the new columns' names are replaced.
+    above 0; each source it doesn't name has the mean weight. A null source
+    counts as the source "". Documents of a source are ordered by a hash of
+    their id; repeated rows are placed each on their own. Columns of ``docs``
+    that have the new columns' names are replaced.
     """
-    spark = docs.sparkSession
-    group = F.coalesce("source", F.lit(""))
-    sizes = docs.groupBy(group.alias("group")).agg(F.count("*").alias("n"))
-    weights = dict(weights) if weights else default_weights(sizes)
-    names = sorted(weights)
-    named = F.when(group.isin(names), group).otherwise(F.lit(OTHERS))
-    count = {r["group"]: r["n"] for r in docs.groupBy(named.alias("group")).agg(F.count("*").alias("n")).collect()}
-    if OTHERS in count and OTHERS not in weights:
-        names.append(OTHERS)
-        weights[OTHERS] = sum(weights.values()) / len(weights) if weights else 1.0
-    names = [n for n in names if count.get(n)]
-    stretches = schedule([-(-count[n] // block_docs) for n in names], round_quotas([weights[n] for n in names])) if names else []
-
-    index = F.create_map(*[F.lit(x) for i, n in enumerate(names) for x in (n, i)]) if names else F.create_map(F.lit(""), F.lit(0))
-    buckets = F.create_map(*[F.lit(x) for i, n in enumerate(names) for x in (i, -(-count[n] // BUCKET_DOCS))]) if names else F.create_map(F.lit(0), F.lit(1))
+    group = F.coalesce("source", F.lit("")).alias("mix_source")
+    sizes = materialize(docs.sparkSession, docs.groupBy(group).agg(F.count("*").alias("n")), "mix-sizes")
+    buckets = -(-(sizes.agg(F.sum("n")).first()[0] or 1) // BUCKET_DOCS)
+    slots = deal_slots(with_weights(sizes, weights), block_docs)
+
     place = F.xxhash64(F.coalesce("doc_id", F.lit(-1)))
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("mix_slot", "mix_position")])
-    dealt = docs.select(own.alias("row"), place.alias("place"), F.element_at(index, named).alias("mix_source"))
-    dealt = dealt.withColumn("mix_bucket", F.pmod("place", F.element_at(buckets, F.col("mix_source"))))
+    dealt = docs.select(own.alias("row"), place.alias("place"), group).withColumn("mix_bucket", F.pmod("place", F.lit(buckets)))
+    key = ["mix_source", "mix_bucket"]
     before = Window.partitionBy("mix_source").orderBy("mix_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = dealt.groupBy("mix_source", "mix_bucket").agg(F.count("*").alias("n")).select(
-        "mix_source", "mix_bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("mix_start")
+    starts = dealt.groupBy(*key).agg(F.count("*").alias("n")).withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    block = F.explode(F.sequence(F.expr(f"start div {block_docs}"), F.expr(f"(start + n - 1) div {block_docs}")))
+    # A source's later blocks have later slots.
+    starts = starts.select(*key, "start", block.alias("block")).join(slots, ["mix_source", "block"]).groupBy(*key, "start").agg(
+        F.sort_array(F.collect_list("slot")).alias("slots")
     )
-    within = Window.partitionBy("mix_source", "mix_bucket").orderBy("place", "row.doc_id")
-    numbered = dealt.join(starts, ["mix_source", "mix_bucket"]).withColumn("mix_number", F.col("mix_start") + F.row_number().over(within) - 1)
-    shared = spark.sparkContext.broadcast(stretches)
-
-    @F.pandas_udf("long")
-    def slot(source: pd.Series, number: pd.Series) -> pd.Series:
-        out = pd.Series(0, index=source.index, dtype="int64")
-        for s, rows in number.groupby(source):
-            out[rows.index] = slots_of(shared.value, int(s), rows.to_numpy() // block_docs)
-        return out
-
-    return numbered.withColumn("mix_slot", slot("mix_source", "mix_number")).select(
-        "row.*", "mix_slot", (F.col("mix_slot") * block_docs + F.col("mix_number") % block_docs).alias("mix_position")
+    within = Window.partitionBy(*key).orderBy("place", "row.doc_id")
+    numbered = dealt.join(starts, key).withColumn("number", F.col("start") + F.row_number().over(within) - 1)
+    slot = F.expr(f"slots[int(number div {block_docs} - start div {block_docs})]")
+    return numbered.withColumn("slot", slot).select(
+        "row.*", F.col("slot").alias("mix_slot"), (F.col("slot") * block_docs + F.col("number") % block_docs).alias("mix_position")
     )
 
 

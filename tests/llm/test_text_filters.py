@@ -113,17 +113,48 @@ def test_groups_equal_all_pairs(spark, monkeypatch, members):
 
 @pytest.mark.parametrize("quotas", [[1], [1, 2, 3], [333, 333, 334], [1] * 20 + [80], [5, 0, 1, 7, 13]])
 def test_no_source_is_a_block_off_its_share(quotas):
-    order = np.array(mixing.pfair_order(quotas))
+    order = np.concatenate([*mixing.pfair_order(quotas)])
     slots = np.arange(1, len(order) + 1)
     for source, quota in enumerate(quotas):
         assert (np.abs(np.cumsum(order == source) - slots * quota / len(order)) < 1).all()
 
 
-def test_schedule_places_every_block_once():
-    blocks = [1, 17, 2500, 40]
-    stretches = mixing.schedule(blocks, mixing.round_quotas([1, 2, 3, 4]))
-    slots = np.concatenate([mixing.slots_of(stretches, s, np.arange(n)) for s, n in enumerate(blocks)])
-    assert sorted(slots) == list(range(sum(blocks)))
+def fair_shares(blocks: list[int], weights: list[float]) -> np.ndarray:
+    """Blocks of each source after each slot if slots could be shared."""
+    left, weight, out = np.array(blocks, dtype=float), np.array(weights, dtype=float), []
+    for _ in range(sum(blocks)):
+        room = 1.0
+        while room > 1e-9 and (left > 1e-9).any():
+            active = np.where(left > 1e-9, weight, 0)
+            step = min(room / active.sum(), (left[active > 0] / active[active > 0]).min())
+            left -= step * active
+            room -= step * active.sum()
+        out.append(blocks - left)
+    return np.array(out)
+
+
+def test_order_places_every_block_once():
+    blocks, weights = [1, 17, 2500, 40], [1, 2, 3, 4]
+    order = np.concatenate([*mixing.pfair_order(blocks, weights)])
+    assert np.bincount(order).tolist() == blocks
+    placed = np.cumsum(order[:, None] == np.arange(4), axis=0)
+    assert (np.abs(placed - fair_shares(blocks, weights)) < 1 + 1e-6).all()
+
+
+def blocks_of(mixed, names: list[str]) -> np.ndarray:
+    """Blocks of each source placed after each slot of a mix."""
+    slots = sorted({(r.mix_slot, r.source) for r in mixed.select("mix_slot", "source").collect()})
+    assert [slot for slot, _ in slots] == list(range(len(slots)))
+    return np.cumsum([[source == name for name in names] for _, source in slots], axis=0)
+
+
+def test_small_sources_keep_to_their_weights(spark):
+    weights = {"a": 19.0} | {f"b{i}": 1.0 for i in range(19)}
+    names = list(weights)
+    docs = spark.range(20 * 32).selectExpr("id AS doc_id", "IF(id % 20 = 0, 'a', concat('b', id % 20 - 1)) AS source")
+    placed = blocks_of(mixing.mix(docs, weights, block_docs=4), names)
+    assert (np.abs(placed - fair_shares([8] * 20, [*weights.values()])) < 1 + 1e-6).all()
+    assert placed[15, 0] == 8
 
 
 def test_mix_keeps_every_row(docs):
