@@ -157,6 +157,12 @@ def test_small_sources_keep_to_their_weights(spark):
     assert placed[15, 0] == 8
 
 
+def test_every_source_has_a_weight_of_its_own(spark):
+    docs = spark.range(150 * 12).selectExpr("id AS doc_id", "concat('s', id % 150) AS source")
+    placed = blocks_of(mixing.mix(docs, block_docs=4), [f"s{i}" for i in range(150)])
+    assert (np.abs(placed - np.arange(1, 451)[:, None] / 150) < 1).all()
+
+
 def test_mix_keeps_every_row(docs):
     mixed = mixing.mix(docs, {"s0": 3, "s1": 1}, block_docs=4)
     rows = mixed.collect()
