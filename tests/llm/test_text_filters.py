@@ -119,6 +119,13 @@ def test_no_source_is_a_block_off_its_share(quotas):
         assert (np.abs(np.cumsum(order == source) - slots * quota / len(order)) < 1).all()
 
 
+def test_shares_do_not_drift():
+    weights = np.array([0.7, 0.2, 0.1])
+    order = np.concatenate([*mixing.pfair_order([70_000, 20_000, 10_000], weights)])
+    placed = np.cumsum(order[:, None] == np.arange(3), axis=0)
+    assert (np.abs(placed - np.arange(1, 100_001)[:, None] * weights) < 1).all()
+
+
 def fair_shares(blocks: list[int], weights: list[float]) -> np.ndarray:
     """Blocks of each source after each slot if slots could be shared."""
     left, weight, out = np.array(blocks, dtype=float), np.array(weights, dtype=float), []
