@@ -6,8 +6,10 @@ one up. Points count less the more of an element's text is links. The element
 with most points is the article's container; siblings that look like parts of
 the article are kept with it.
 
-Menus, adverts, forms and other parts that never belong to an article are
-known by their tags and by the words of their class and id, and take no part.
+Menus, scripts and other parts that never belong to an article are known by
+their tags and take no part. The words of a class or id, and the form tag, only
+raise a doubt, since whole pages lie in forms and articles bear the names of
+their topics: such a part is cut if its paragraphs score low as well.
 """
 
 from __future__ import annotations
@@ -48,11 +50,11 @@ ENDS = {
 PARAGRAPH_ENDS = {"td", "th", "button", "object", "table"}
 
 DROPPED_TAGS = set(
-    "head script style noscript template iframe object embed svg canvas audio video nav footer aside form button input select "
+    "head script style noscript template iframe object embed svg canvas audio video nav footer aside button input select "
     "textarea option dialog menu noframes noembed".split()
 )
-# Words of a class, id or role that name parts outside the article.
-DROPPED_NAMES = set(
+# Words of a class, id or role that often name parts outside the article.
+DOUBTFUL_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs byline comment comments complementary consent "
     "contentinfo cookie cookies copyright dialog discussion disqus footer gdpr login masthead menu modal nav navbar navigation "
     "newsletter notice notification pager pagination popup promo promoted promotion related replies reply respond search share "
@@ -60,7 +62,6 @@ DROPPED_NAMES = set(
 )
 # A name after one of these says what a part has or lacks, not what it is.
 ABOUT = {"has", "with", "no", "without", "hide", "show"}
-NEVER_DROPPED = {"html", "body", "main"}
 ARTICLES = {"article", "main"}
 PARAGRAPHS = set("p pre blockquote td li dd h1 h2 h3 h4 h5 h6 figcaption".split())
 
@@ -68,12 +69,18 @@ PARAGRAPHS = set("p pre blockquote td li dd h1 h2 h3 h4 h5 h6 figcaption".split(
 SIBLING_SHARE = 0.2
 MAX_LINKS = 0.3
 
+# What the points of a part with a doubtful name count against those of the rest of the page; it stays if they are more.
+NAMED_WEIGHT = 0.25
+# A section of an article stays despite its name if its paragraphs have this part of the others' mean points.
+SECTION_SHARE = 0.7
+
 
 class Element:
-    __slots__ = ("inside", "links", "parent", "parts", "points", "size", "tag")
+    __slots__ = ("inside", "links", "parent", "parts", "points", "size", "tag", "weight")
 
-    def __init__(self, tag: str, parent: Element | None):
+    def __init__(self, tag: str, parent: Element | None, weight: float | None = None):
         self.tag, self.parent = tag, parent
+        self.weight = weight  # of its points, if it may lie outside the article
         self.parts: list[Element | str] = []
         self.inside = parent is not None and (parent.inside or tag in ARTICLES)  # in or at an article element
         self.size = self.links = 0  # characters of text, and those in links
@@ -83,20 +90,25 @@ class Element:
 def _is_dropped(tag: str, attributes: str, inside: bool) -> bool:
     if tag in DROPPED_TAGS or (tag == "header" and not inside):
         return True
-    if not attributes or tag in NEVER_DROPPED:
-        return False
+    return tag not in ARTICLES and "hidden" in attributes.lower().split()
+
+
+def _doubt(tag: str, attributes: str) -> float | None:
+    """Weight of an element that may lie outside the article by its names or tag; None for others."""
+    if tag in ARTICLES:
+        return None
     for found in NAMES.findall(attributes):
         for name in "".join(found).lower().split():
             before = ""
             for word in WORDS.findall(name):
-                if word in DROPPED_NAMES and before not in ABOUT:
-                    return True
+                if word in DOUBTFUL_NAMES and before not in ABOUT:
+                    return NAMED_WEIGHT
                 before = word
-    return "hidden" in attributes.lower().split()
+    return 1.0 if tag == "form" else None
 
 
 def parse(page: str) -> Element:
-    """Tree of a page's elements and texts, without the parts that are always dropped."""
+    """Tree of a page's elements and texts, without the parts that their tags rule out."""
     root = here = Element("html", None)
     skipping = 0  # depth inside a dropped part, whose elements are only counted
     skipped: list[str] = []
@@ -145,7 +157,7 @@ def parse(page: str) -> Element:
             skipped, skipping = [tag], 1
             here.parts.append(Element("hr", here))  # what stands before and after are different blocks
             continue
-        child = Element(tag, here)
+        child = Element(tag, here, _doubt(tag, attributes))
         here.parts.append(child)
         here = child
     if at < len(page) and not skipping:
@@ -182,9 +194,10 @@ def _in_order(root: Element) -> list[Element]:
     return found
 
 
-def score(root: Element) -> list[Element]:
-    """Give every element its text size and points; return all elements in page order."""
-    elements = _in_order(root)
+def _measure(elements: list[Element]) -> None:
+    """Set the text size of every element, and how much of it is links."""
+    for node in elements:
+        node.size = node.links = 0
     for node in reversed(elements):
         node.size += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
         if node.tag == "a":
@@ -192,15 +205,51 @@ def score(root: Element) -> list[Element]:
         if node.parent is not None:
             node.parent.size += node.size
             node.parent.links += node.links
+
+
+def _paragraph_points(node: Element) -> float:
+    """Points of a paragraph; 0 for other elements."""
+    own = [p for p in node.parts if isinstance(p, str) and not p.isspace()]
+    if node.parent is None or not node.size or node.tag in INLINE or not (own or node.tag in PARAGRAPHS):
+        return 0.0
+    return (1 + sum(p.count(",") for p in own) + min(node.size / 100, 3)) * (1 - node.links / node.size)
+
+
+def cut_doubtful(root: Element) -> None:
+    """Empty the elements that may lie outside the article and whose paragraphs score low."""
+    elements = _in_order(root)
+    if all(node.weight is None for node in elements):
+        return
+    _measure(elements)
+    points = {node: _paragraph_points(node) for node in elements}
+    doubtful: set[Element] = set()
+    for node in elements:
+        if node.weight == NAMED_WEIGHT or node.parent in doubtful:
+            doubtful.add(node)
+    plain = [p for node, p in points.items() if p and node not in doubtful]
+    held, count = dict(points), {node: int(p > 0) for node, p in points.items()}
+    for node in reversed(elements[1:]):
+        held[node.parent] += held[node]
+        count[node.parent] += count[node]
     for node in elements:
-        own = [p for p in node.parts if isinstance(p, str) and not p.isspace()]
-        if node.parent is None or not node.size or node.tag in INLINE or not (own or node.tag in PARAGRAPHS):
+        if node.weight is None or held[node] * node.weight > held[root] - held[node]:
             continue
-        commas = sum(p.count(",") for p in own)
-        points = (1 + commas + min(node.size / 100, 3)) * (1 - node.links / node.size)
-        node.parent.points += points
-        if node.parent.parent is not None:
-            node.parent.parent.points += points / 2
+        if node.tag == "section" and node.inside and plain and node.links <= MAX_LINKS * node.size:
+            if held[node] * len(plain) >= SECTION_SHARE * sum(plain) * max(count[node], 1):
+                continue
+        node.tag, node.parts = "hr", []  # what stands before and after are different blocks
+
+
+def score(root: Element) -> list[Element]:
+    """Give every element its text size and points; return all elements in page order."""
+    elements = _in_order(root)
+    _measure(elements)
+    for node in elements:
+        points = _paragraph_points(node)
+        if points:
+            node.parent.points += points
+            if node.parent.parent is not None:
+                node.parent.parent.points += points / 2
     for node in elements:
         if node.size:
             node.points *= 1 - node.links / node.size
@@ -209,6 +258,7 @@ def score(root: Element) -> list[Element]:
 
 def article_parts(root: Element) -> list[Element]:
     """The best container, or it and the siblings that belong to the article, in page order."""
+    cut_doubtful(root)
     elements = score(root)
     best = max(elements, key=lambda e: e.points)
     node = best

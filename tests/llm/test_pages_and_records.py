@@ -27,6 +27,19 @@ def test_article_without_its_surroundings(article, text):
     assert main_text.main_text(PAGE % article) == text
 
 
+PROSE = "<p>The results hold for every sample, as the long series of trials in the second part shows, and they agree with theory.</p>"
+
+
+@pytest.mark.parametrize("page, paragraphs", [
+    (PAGE % f'<article class="post category-social tag-search">{PROSE * 3}</article>', 3),
+    (PAGE % f'<article><section id="methods">{PROSE * 4}</section><section id="discussion">{PROSE * 2}</section></article>', 6),
+    (f'<body><form id="page"><div id="menu"><a href=/>Home</a></div><div>{PROSE * 3}</div><form class="search">Go</form></form></body>', 3),
+    (PAGE % f'<article>{PROSE * 3}<div class="share">Share it, like it</div><section class="related"><a href=/>More</a></section></article>', 3),
+])
+def test_names_and_forms_alone_cut_no_article(page, paragraphs):
+    assert main_text.main_text(page).split("\n") == [PROSE[3:-4]] * paragraphs
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "text, only <"), (3, "u", "text, only <"), (None, None, "<p>" * 3000 + "x")]
     df = spark.createDataFrame([(*r, 7) for r in rows], "page_id long, url string, html string, n_chars int")
