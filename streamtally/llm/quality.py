@@ -20,7 +20,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from streamtally.llm.byte_grams import GramCounter, gram_blocks
 from streamtally.llm.tables import limit_batches, read_columns
@@ -46,10 +45,8 @@ BAND_WIDTH = 8.0
 # A text of so many bytes varies by sqrt(2) times as much as a very long one.
 SHORT_TEXT_BYTES = 1500
 
-# Languages with fewer documents, or a smaller share of all, have no bands: nothing of theirs is rejected by perplexity.
-# The share bounds the number of languages that have bands.
+# Languages with fewer documents are judged by the bands of all documents; a table with fewer has no bands.
 MIN_BAND_DOCS = 50
-MIN_BAND_SHARE = 1e-4
 
 BASE_FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 BASE_NAMES = [field.split()[0] for field in BASE_FIELDS.split(", ")]
@@ -207,7 +204,8 @@ def judge(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     perplexity per byte, the bounds ``low`` and ``high`` of its language for
     its length, and ``kept``. The bounds lie ``BAND_WIDTH`` spreads (scaled
     median distances) from the median of the language's documents that pass
-    the base rules. A null language is a group of its own. Null texts have no
+    the base rules, or of all such documents if the language has too few. A
+    null language is a group of its own. Null texts have no
     words and fail; repeated rows are judged alike; an empty table gives an
     empty result.
     """
@@ -223,14 +221,22 @@ def judge(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     widen = F.sqrt(1 + SHORT_TEXT_BYTES / F.greatest(s.n_bytes, F.lit(1)))
 
     passing = scored.where(~F.col("failed")).select("group", s.surprise.alias("surprise"), widen.alias("widen"))
-    middle = passing.groupBy("group").agg(F.percentile_approx("surprise", 0.5, 10_000).alias("middle"), F.count("*").alias("n"))
-    every = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    common = (F.col("n") >= MIN_BAND_DOCS) & (F.col("n") >= MIN_BAND_SHARE * F.sum("n").over(every))
-    middle = materialize(spark, middle.withColumn("common", common).where("common").drop("common"), "quality-middles")
-    away = F.abs(F.col("surprise") - F.col("middle")) / F.col("widen")
-    spread = passing.join(F.broadcast(middle), "group").groupBy("group", "middle").agg(
-        (1.4826 * F.percentile_approx(away, 0.5, 10_000)).alias("spread")
-    )
+    median = F.percentile_approx("surprise", 0.5, 10_000).alias("middle")
+    middle = passing.groupBy("group").agg(median, F.count("*").alias("n")).where(F.col("n") >= MIN_BAND_DOCS).drop("n")
+    middle = materialize(spark, middle, "quality-middles")
+
+    def spread_from(center: Column) -> Column:
+        away = F.abs(F.col("surprise") - center) / F.col("widen")
+        return (1.4826 * F.percentile_approx(away, 0.5, 10_000)).alias("spread")
+
+    bands = passing.join(middle, "group").groupBy("group", "middle").agg(spread_from(F.col("middle")))
+    bands = materialize(spark, bands, "quality-bands")
+    common = passing.agg(median, F.count("*").alias("n")).first()
+    common_middle = F.lit(common["middle"] if common["n"] >= MIN_BAND_DOCS else None).cast("double")
+    common_spread = F.lit(passing.agg(spread_from(common_middle)).first()["spread"]).cast("double")
+    scored = scored.join(bands, "group", "left").withColumns({
+        "middle": F.coalesce("middle", common_middle), "spread": F.coalesce("spread", common_spread),
+    })
     width = BAND_WIDTH * F.greatest(F.col("spread"), F.lit(1e-3)) * widen
     inside = F.coalesce(F.abs(s.surprise - F.col("middle")) <= width, F.lit(True))
     verdict = F.struct(
@@ -241,7 +247,7 @@ def judge(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
         F.exp(F.col("middle") - width).alias("low"),
         F.exp(F.col("middle") + width).alias("high"),
     )
-    return scored.join(F.broadcast(spread), "group", "left").select("row", verdict.alias("verdict"))
+    return scored.select("row", verdict.alias("verdict"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

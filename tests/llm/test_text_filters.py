@@ -77,6 +77,13 @@ def test_odd_documents_are_rejected_and_plain_ones_kept(docs):
     assert quality.judge(docs.limit(0), keep=["doc_id"]).count() == 0
 
 
+def test_documents_of_rare_languages_are_judged(spark, docs):
+    rare = [(950, words(9, 90, "%% ## $& <>"), "cc"), (951, words(3, 90, ONE), "cc")]
+    both = docs.select("doc_id", "text", "lang").union(spark.createDataFrame(rare, "doc_id long, text string, lang string"))
+    got = quality.judge(both, keep=["doc_id"]).where("row.doc_id IN (950, 951)").collect()
+    assert {r.row.doc_id: (r.verdict.base_failed, r.verdict.kept) for r in got} == {950: (False, False), 951: (False, True)}
+
+
 def similar(a: set, b: set) -> bool:
     return bool(a and b) and 100 * len(a & b) >= 80 * len(a | b)
 
