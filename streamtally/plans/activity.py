@@ -34,7 +34,8 @@ def _distinct_lines(spark: SparkSession, folder: str, cols: tuple[str, ...]) ->
     return merge_copies(read_table(spark, folder, "record_lines").select(*cols), ["line_id"])
 
 
-def _bucket(ts: str, micros: int) -> Column:
+def time_bucket(ts: str, micros: int) -> Column:
+    """Number of the span of ``micros`` microseconds since the epoch that holds ``ts``."""
     us = F.unix_micros(F.col(ts))
     return ((us - F.pmod(us, F.lit(micros))) / F.lit(micros)).cast("long")
 
@@ -50,7 +51,7 @@ def bucket_sessions(lines: DataFrame, gap_seconds: int = 30) -> DataFrame:
     """
     gap = gap_seconds * 1_000_000
     per_bucket = (
-        lines.withColumn("bucket", _bucket("arrival_ts", gap))
+        lines.withColumn("bucket", time_bucket("arrival_ts", gap))
         .groupBy("source", "bucket")
         .agg(
             F.min("arrival_ts").alias("first"),
@@ -112,7 +113,7 @@ def session_word_count(spark: SparkSession, folder: str, gap_seconds: int = 30)
     starts = numbered.groupBy("source", "session").agg(F.min("first").alias("session_start"))
     bucket_map = numbered.join(starts, ["source", "session"]).select("source", "bucket", "session_start")
     toks = flagged.select(
-        "source", _bucket("arrival_ts", gap_seconds * 1_000_000).alias("bucket"),
+        "source", time_bucket("arrival_ts", gap_seconds * 1_000_000).alias("bucket"),
         F.explode(F.transform(split_spaces(R.attribute("attrs", "data")), ctl_trim)).alias("word"),
     )
     return toks.join(bucket_map, ["source", "bucket"]).groupBy("source", "session_start", "word").agg(
@@ -126,7 +127,7 @@ def source_silence_gaps(spark: SparkSession, folder: str, gap_seconds: int = 360
     per_bucket = (
         read_table(spark, folder, "record_lines")
         .select("source", "arrival_ts")
-        .withColumn("bucket", _bucket("arrival_ts", gap))
+        .withColumn("bucket", time_bucket("arrival_ts", gap))
         .groupBy("source", "bucket")
         .agg(F.min("arrival_ts").alias("first"), F.max("arrival_ts").alias("last"))
     )

@@ -41,6 +41,15 @@ SCHEMAS: dict[str, T.StructType] = {
     # Kafka records as Spark's Kafka source gives them.
     "string_messages": MESSAGE_SCHEMA,
     "avro_messages": MESSAGE_SCHEMA,
+    # When the broker appended each record to its log.
+    "topic_appends": T.StructType(
+        [
+            T.StructField("topic", T.StringType()),
+            T.StructField("partition", T.LongType()),
+            T.StructField("offset", T.LongType()),
+            T.StructField("appended_at", T.TimestampType()),
+        ]
+    ),
     "avro_schemas": T.StructType(
         [
             T.StructField("schema_id", T.IntegerType()),

@@ -65,6 +65,31 @@ def stream_table(
     return reader.load(path)
 
 
+def land_in_slices(spark: SparkSession, folder: str, name: str, order: str, slices: int, dest: str) -> DataFrame:
+    """Table ``name`` of ``folder`` as a stream of several files that land one after another, by the number ``order``.
+
+    A stream takes a file whole, so a table stored as one file would come in
+    a single batch. Such a table is first copied to ``dest`` in slices; a
+    restart copies only those that are missing. A table of several files is
+    streamed as it is, file by file.
+    """
+    path = table_path(folder, name)
+    if not _is_file(spark, path):
+        return stream_table(spark, folder, name, 1)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    cuts = [i / slices for i in range(1, slices)]
+    bounds = table.agg(F.percentile_approx(order, cuts, 10_000)).first()[0] or []
+    ranges = zip([None, *sorted(set(bounds))], [*sorted(set(bounds)), None], strict=True)
+    landed = complete_folders(spark, dest, "slice")
+    for i, (above, upto) in enumerate(ranges):
+        if i not in landed:
+            rows = table if above is None else table.where(F.col(order) > above)
+            rows = rows if upto is None else rows.where(F.col(order) <= upto)
+            rows.coalesce(1).write.mode("overwrite").parquet(os.path.join(dest, f"slice={i}"))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1)
+    return reader.parquet(os.path.join(dest, "slice=*"))
+
+
 def _trigger(writer, processing_time: str | None):
     return writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
 
@@ -129,9 +154,9 @@ def run_partials(
             extra(batch, batch_id)
         if merge is not None and (batch_id + 1) % compact_every == 0:
             spark = batch.sparkSession
-            since = _latest_compaction(spark, path, batch_id)
-            own = _batches(spark, path).where(F.col("batch_id") <= batch_id)
-            own = own if since is None else own.where(F.col("batch_id") > since)
+            earlier = [upto for upto in complete_folders(spark, os.path.join(path, "compacted"), "upto") if upto < batch_id]
+            since = max(earlier, default=-1)
+            own = _batches(spark, path).where((F.col("batch_id") <= batch_id) & (F.col("batch_id") > since))
             merged = merge(own.drop("batch_id"))
             merged.write.mode("overwrite").parquet(os.path.join(path, "compacted", f"upto={batch_id}"))
 
@@ -139,20 +164,18 @@ def run_partials(
     return _await(_trigger(w, processing_time).start(), processing_time)
 
 
-def _latest_compaction(spark: SparkSession, path: str, upto: int | None) -> int | None:
-    """Batch id of the newest compaction (at or before ``upto``), if any."""
-    folder = os.path.join(path, "compacted")
-    try:
-        files = spark.read.parquet(folder).inputFiles()
-    except Exception:
-        return None
-    ids = set()
-    for f in files:
-        for part in f.split("/"):
-            if part.startswith("upto="):
-                ids.add(int(part[5:]))
-    ids = {i for i in ids if upto is None or i < upto}
-    return max(ids) if ids else None
+def complete_folders(spark: SparkSession, path: str, key: str) -> dict[int, str]:
+    """Fully written folders ``<key>=<number>`` under ``path``, by number.
+
+    A missing ``path`` holds none. Any other fault of the file system is
+    raised, so a failed look-up never passes for an empty folder.
+    """
+    store, at = _store(spark, path)
+    if not store.exists(at):
+        return {}
+    found = {str(f.getPath().getName()): str(f.getPath()) for f in store.listStatus(at)}
+    found = {int(name[len(key) + 1 :]): folder for name, folder in found.items() if name.startswith(f"{key}=")}
+    return {number: folder for number, folder in sorted(found.items()) if _is_file(spark, os.path.join(folder, "_SUCCESS"))}
 
 
 def _batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -166,13 +189,13 @@ def read_partials(spark: SparkSession, path: str, schema=None) -> DataFrame:
     Rows of a segment carry the id of its last batch.
     """
     batches = _batches(spark, path, schema)
-    last = _latest_compaction(spark, path, None)
-    if last is None:
-        return batches
     folder = os.path.join(path, "compacted")
-    segments = spark.read.schema(batches.drop("batch_id").schema).option("basePath", folder).parquet(folder)
+    merged = complete_folders(spark, folder, "upto")
+    if not merged:
+        return batches
+    segments = spark.read.schema(batches.drop("batch_id").schema).option("basePath", folder).parquet(*merged.values())
     segments = segments.withColumn("batch_id", F.col("upto").cast(batches.schema["batch_id"].dataType)).drop("upto")
-    return segments.unionByName(batches.where(F.col("batch_id") > last))
+    return segments.unionByName(batches.where(F.col("batch_id") > max(merged)))
 
 
 def publish(result: DataFrame, path: str) -> DataFrame:
@@ -188,10 +211,8 @@ def publish(result: DataFrame, path: str) -> DataFrame:
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete result of the stream job whose partials are at ``path``."""
-    store, at = _store(spark, os.path.join(path, "result"))
-    versions = [str(found.getPath()) for found in store.listStatus(at)]
-    done = [v for v in versions if _is_file(spark, os.path.join(v, "_SUCCESS"))]
-    return spark.read.parquet(max(done, key=lambda v: int(v.rpartition("=")[2])))
+    versions = complete_folders(spark, os.path.join(path, "result"), "version")
+    return spark.read.parquet(versions[max(versions)])
 
 
 def run_foreach(
