@@ -10,6 +10,21 @@ from pyspark.sql import functions as F
 
 from streamtally.sources.sinks import new_run_dir
 
+# Tasks over which the rows of one busy node or label are spread.
+SALTS = 64
+
+
+def look_up(rows: DataFrame, key: str, labels: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the label (``node, component``) of the node in column ``key`` as column ``name``.
+
+    Rows of one key are spread over several tasks, and each of these gets the
+    label once, so a node that most rows name does not fill one task.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
+    wanted = salted.select(key, "salt").distinct()
+    found = wanted.join(labels.select(F.col("node").alias(key), F.col("component").alias(name)), key)
+    return salted.join(found, [key, "salt"]).drop("salt")
+
 
 def connected_components(spark: SparkSession, edges: DataFrame, job: str) -> DataFrame:
     """``node, component``: the least node reachable from each node of the edges ``a, b``.
@@ -30,18 +45,12 @@ def connected_components(spark: SparkSession, edges: DataFrame, job: str) -> Dat
         "node", F.least("node", "dst").alias("component")
     )
     for i in count():
-        hop = labels.select(F.col("node").alias("via"), F.col("component").alias("via_component"))
-        jumped = labels.join(hop, labels.component == hop.via, "left").select(
-            "node", "component", F.least("component", F.coalesce("via_component", "component")).alias("jumped")
-        )
-        offered = both.join(
-            jumped.select(F.col("node").alias("dst"), "jumped"), "dst"
-        ).groupBy(F.col("src").alias("node")).agg(F.min("jumped").alias("offer"))
+        jumps = look_up(labels, "component", labels, "label").select("node", "component", "label")
+        offers = look_up(both, "dst", labels, "label").select(F.col("src").alias("node"), "label")
         path = os.path.join(work, f"pass-{i:05d}")
-        new = F.least("jumped", F.coalesce("offer", "jumped"))
-        jumped.join(offered, "node", "left").select(
-            "node", new.alias("component"), (new < F.col("component")).alias("changed")
-        ).write.parquet(path)
+        jumps.unionByName(offers, allowMissingColumns=True).groupBy("node").agg(
+            F.min("component").alias("before"), F.min("label").alias("component")
+        ).select("node", "component", (F.col("component") < F.col("before")).alias("changed")).write.parquet(path)
         written = spark.read.parquet(path)
         labels = written.select("node", "component")
         if written.where("changed").isEmpty():
