@@ -1,0 +1,76 @@
+"""Groups of linked sets, found in rounds of comparisons with leaders.
+
+Sets that may be linked share a bucket. Comparing all pairs of a bucket would
+grow with the square of a group of copies. Here each bucket names leaders, its
+members are compared with these, and members that turn out to be connected
+are never compared with each other. Rounds go on, with four times as many
+leaders each, until the members of every bucket are connected or compared.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from streamtally.operators.components import connected_components, look_up
+from streamtally.sources.sinks import materialize
+
+MORE_LEADERS = 4
+
+
+def distinct_buckets(members: DataFrame) -> DataFrame:
+    """``members`` (bucket, rep) of buckets with several members, leaving one of the buckets that hold the same ones."""
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("rep").alias("least"), F.max("rep").alias("greatest"),
+        F.bit_xor(F.xxhash64("rep")).alias("one"), F.sum(F.xxhash64("rep", F.lit(1)).cast("decimal(38,0)")).alias("other"),
+    ).where("n > 1")
+    kept = buckets.groupBy("n", "least", "greatest", "one", "other").agg(F.min("bucket").alias("bucket")).select("bucket")
+    return members.join(kept, "bucket")
+
+
+def linked_groups(members: DataFrame, compare: Callable[[DataFrame], DataFrame], job: str) -> DataFrame:
+    """``node, component`` for each rep with a link; components are named by their least rep.
+
+    ``members`` holds ``bucket, rep``, each pair once. ``compare`` takes
+    distinct pairs ``a, b`` with ``a < b`` and returns those that are linked.
+    """
+    spark = members.sparkSession
+    waiting = members.withColumn("component", F.col("rep"))
+    links, groups = None, None
+    for turn in count():
+        # Leaders come from the smallest part of a bucket: what is outside a large group of copies is compared with it once.
+        parts = waiting.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+        smallest = parts.groupBy("bucket").agg(F.min(F.struct("n", "component")).alias("part"))
+        smallest = smallest.select("bucket", F.col("part.component").alias("first"))
+        seat = F.pmod(F.xxhash64("rep"), F.lit(MORE_LEADERS**turn))
+        inside = F.col("component") != F.col("first")
+        leaders = waiting.join(smallest, "bucket").groupBy("bucket", seat.alias("seat")).agg(
+            F.min(F.struct(inside.alias("inside"), "rep", "component")).alias("leader")
+        ).select("bucket", F.col("leader.rep").alias("leader"), F.col("leader.component").alias("leader_component"))
+        leaders = materialize(spark, leaders, f"{job}-leaders")
+        met = waiting.join(leaders, "bucket").where(F.col("component") != F.col("leader_component"))
+        pairs = met.select(F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b")).distinct()
+        found = materialize(spark, compare(pairs), f"{job}-links")
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            groups = connected_components(spark, links, f"{job}-groups")
+        left = waiting.drop("component").join(
+            leaders.select("bucket", F.col("leader").alias("rep")), ["bucket", "rep"], "left_anti"
+        ).join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+        unsettled = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        left = left.join(unsettled.where("low < high").select("bucket"), "bucket").select("bucket", "rep", "component")
+        waiting = materialize(spark, left, f"{job}-buckets")
+        if waiting.isEmpty():
+            return groups
+
+
+def name_groups(classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``node, component`` for each of ``classes`` (set_key, rep): the least rep among the sets of its group."""
+    grouped = classes.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select(
+        "set_key", "rep", F.coalesce("component", "set_key").alias("group")
+    )
+    least = grouped.groupBy(F.col("group").alias("node")).agg(F.min("rep").alias("component"))
+    return look_up(grouped, "group", least, "component").select(F.col("set_key").alias("node"), "component")

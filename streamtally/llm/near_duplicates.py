@@ -7,14 +7,11 @@
    plain MinHash. Bands of four values put similar sets into common buckets:
    two sets of similarity 0.8 miss each other in all 32 bands once in 20
    million.
-3. The members of each bucket are compared by their full sets. A bucket whose
-   members are already known to be connected needs no further comparison, so
-   copies are not compared in all pairs and only connecting links are kept.
+3. The members of the buckets are compared by their full sets in rounds (see
+   ``link_rounds``). Members that are already known to be connected are not
+   compared again, so copies are not compared in all pairs, and a pair that
+   meets in many bands is compared once.
 4. Connected components of the links are the groups.
-
-Buckets of many shingles are cut into parts that share the bucket's first
-member. Where the parts of a bucket turn out not to be one group, a second
-step compares the members outside its main group with all its parts.
 """
 
 from __future__ import annotations
@@ -27,8 +24,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.llm.link_rounds import distinct_buckets, linked_groups, name_groups
 from streamtally.llm.tables import limit_batches, read_columns
-from streamtally.operators.components import connected_components
+from streamtally.operators.components import look_up
 from streamtally.sources.sinks import materialize
 
 SHINGLE_WORDS = 5
@@ -40,12 +38,6 @@ PERMUTATIONS = 64
 BAND_VALUES = 4
 BANDS = 2 * PERMUTATIONS // BAND_VALUES
 
-# Shingles of one part of a bucket, about.
-PART_SHINGLES = 2_000_000
-
-# Members of one part, about.
-PART_MEMBERS = 256
-
 # Words of the filter for ids: 2 to this power.
 FILTER_WORDS = 20
 
@@ -86,98 +78,16 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def connecting_links(
-    ids: np.ndarray, sets: list[np.ndarray], groups: np.ndarray, probes: np.ndarray
-) -> list[tuple[int, int]]:
-    """Links of similar sets that connect different ``groups``; each compared pair holds a probe.
-
-    Groups are joined as links are found, and pairs inside one are skipped.
-    """
-    groups = groups.copy()
-    sizes = np.array([len(s) for s in sets])
-    shingles, place = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.r_[0, np.cumsum(sizes)]
-    marked = np.zeros(len(shingles), dtype=np.int64)
-    links = []
-    for i in np.flatnonzero(probes):
-        if (groups == groups[i]).all():
-            continue
-        own = place[starts[i] : starts[i + 1]]
-        marked[own] = 1
-        shared = np.add.reduceat(marked[place], starts[:-1])
-        marked[own] = 0
-        similar = 100 * shared >= SIMILAR_PERCENT * (sizes + sizes[i] - shared)
-        for j in np.flatnonzero(similar & (groups != groups[i])):
-            if groups[j] != groups[i]:
-                links.append((int(ids[i]), int(ids[j])))
-                groups[groups == groups[j]] = groups[i]
-    return links
-
-
-def _find_links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links within each run of rows of one ``part``; rows come sorted by part."""
-
-    def compare(rows: pd.DataFrame) -> list[tuple[int, int]]:
-        sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
-        return connecting_links(rows["rep"].to_numpy(), sets, rows["grp"].to_numpy(), rows["probe"].to_numpy())
-
-    held: pd.DataFrame | None = None
-    for frame in frames:
-        if held is not None:
-            frame = pd.concat([held, frame], ignore_index=True)
-        parts = frame["part"].to_numpy()
-        cuts = np.r_[0, np.flatnonzero(parts[1:] != parts[:-1]) + 1, len(frame)]
-        found = [link for a, b in zip(cuts[:-2], cuts[1:-1], strict=True) for link in compare(frame.iloc[a:b])]
-        held = frame.iloc[cuts[-2] :]
-        if found:
-            yield pd.DataFrame(found, columns=["a", "b"])
-    if held is not None:
-        yield pd.DataFrame(compare(held), columns=["a", "b"])
-
-
-def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) among the members (part, set_key, rep, grp, probe) of each part, found by their full sets."""
-    rows = members.join(sets, "set_key").repartition("part").sortWithinPartitions("part", "rep")
-    return rows.select("part", "rep", "grp", "probe", "shingles").mapInPandas(_find_links, "a long, b long")
-
-
-def _part_of(column: str, parts: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.col(parts))
-
-
-def first_links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links within every part of every bucket, each part holding the bucket's leader as well."""
-    everywhere = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
-    own = F.array(_part_of("set_key", "parts"))
-    placed = members.withColumn("no", F.explode(F.when(F.col("rep") == F.col("leader"), everywhere).otherwise(own)))
-    return _links(
-        placed.select(F.xxhash64("bucket", "no").alias("part"), "set_key", "rep", F.col("rep").alias("grp"), F.lit(True).alias("probe")),
-        sets,
-    )
-
-
-def remaining_links(members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links between the parts of buckets whose members are not all in the group of their leader.
-
-    The members outside that group are cut into parts too; each of these
-    meets each part of the bucket once.
-    """
-    group_of = groups.withColumnRenamed("component", "grp")
-    cut = members.where("parts > 1").join(group_of, members.rep == group_of.node, "left").drop("node")
-    cut = cut.withColumn("grp", F.coalesce("grp", "rep"))
-    main = cut.where("rep = leader").select("bucket", F.col("grp").alias("main")).distinct()
-    cut = cut.join(main, "bucket").withColumn("probe", F.col("grp") != F.col("main"))
-    outside = cut.where("probe").groupBy("bucket").agg(
-        F.greatest(F.ceil(F.sum("n_shingles") / PART_SHINGLES), F.ceil(F.count("*") / PART_MEMBERS)).alias("probe_parts")
-    )
-    cut = cut.join(outside, "bucket")
-    last = lambda parts: F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
-    sides = [
-        cut.withColumn("i", _part_of("set_key", "parts")).withColumn("j", F.explode(last("probe_parts"))).withColumn("probe", F.lit(False)),
-        cut.where("probe").withColumn("j", _part_of("set_key", "probe_parts")).withColumn("i", F.explode(last("parts"))),
-    ]
-    both = sides[0].unionByName(sides[1])
-    return _links(both.select(F.xxhash64("bucket", "i", "j").alias("part"), "set_key", "rep", "grp", "probe"), sets)
+def similar_pairs(pairs: DataFrame, sizes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of similar sets; ``sizes`` holds set_key, n_shingles and ``sets`` set_key, shingles."""
+    for side in "ab":
+        labels = sizes.select(F.col("set_key").alias("node"), F.col("n_shingles").alias("component"))
+        pairs = look_up(pairs, side, labels, f"n_{side}")
+    near = pairs.where(100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b"))
+    for side in "ba":
+        near = near.join(sets.select(F.col("set_key").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    shared = near.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("set_a", "set_b")).alias("both"))
+    return shared.where(100 * F.col("both") >= SIMILAR_PERCENT * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
 
 def may_be_among(ids: DataFrame) -> Callable[[str], Column]:
@@ -210,7 +120,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     ``component_id`` is the smallest id reachable over links of at least 80
     percent similarity, ``kept`` marks the document of that id. A document
     without words is linked with nothing. Rows that repeat an id and text
-    repeat the result; an id with several texts takes part with each of them.
+    repeat the result; of an id with several texts each is a document of its own.
     Rows without an id are linked with nothing and have no component.
     """
     spark = docs.sparkSession
@@ -229,8 +139,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
 
     def shingle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            sets = [shingle_set(t, shingle_words).tobytes() for t in frame["text"]]
-            yield pd.DataFrame({"set_key": [xxhash.xxh3_128_digest(s) for s in sets], "shingles": sets})
+            sets = [shingle_set(t, shingle_words) for t in frame["text"]]
+            keys = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
+            yield pd.DataFrame({"set_key": keys, "shingles": [s.view(np.int64) for s in sets]})
 
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     schema = "doc_id long, text_hash long, n_shingles long, set_key binary, bands array<long>"
@@ -241,38 +152,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
         spark, classes.select("set_key", F.col("first.doc_id").alias("rep"), "first.n_shingles", "first.bands"), "near-duplicate-classes"
     )
 
-    # Buckets of the same members are compared once.
-    placed = classes.select("set_key", "rep", "n_shingles", F.explode("bands").alias("bucket"))
-    buckets = placed.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.min("rep").alias("leader"), F.sum("n_shingles").alias("total"),
-        F.bit_xor(F.xxhash64("set_key")).alias("members"),
-    ).where("n > 1")
-    buckets = buckets.groupBy("n", "leader", "total", "members").agg(F.min("bucket").alias("bucket"))
-    parts = F.greatest(F.ceil(F.col("total") / PART_SHINGLES), F.ceil(F.col("n") / PART_MEMBERS))
-    members = materialize(
-        spark, placed.join(buckets.select("bucket", "leader", parts.alias("parts")), "bucket"), "near-duplicate-buckets"
-    )
-
-    wanted = members.select(F.col("rep").alias("doc_id")).distinct()
-    sets = texts.where(may_be_among(wanted)("doc_id")).join(wanted, "doc_id", "left_semi").select("text").mapInPandas(shingle, "set_key binary, shingles binary")
+    placed = distinct_buckets(classes.select(F.col("set_key").alias("rep"), F.explode("bands").alias("bucket")))
+    members = materialize(spark, placed, "near-duplicate-members")
+    wanted = members.select(F.col("rep").alias("set_key")).distinct().join(classes.select("set_key", F.col("rep").alias("doc_id")), "set_key")
+    chosen = texts.where(may_be_among(wanted.select("doc_id"))("doc_id")).join(wanted.select("doc_id"), "doc_id", "left_semi")
+    sets = chosen.select("text").mapInPandas(shingle, "set_key binary, shingles array<long>")
     sets = materialize(spark, sets.dropDuplicates(["set_key"]), "near-duplicate-sets")
-
-    links = materialize(spark, first_links(members, sets), "near-duplicate-links")
-    groups = connected_components(spark, links, "near-duplicate-groups")
-    more = materialize(spark, remaining_links(members, sets, groups), "near-duplicate-more-links")
-    if not more.isEmpty():
-        groups = connected_components(spark, links.unionByName(more), "near-duplicate-groups")
-
-    component = F.coalesce("component", "rep", "doc_id")
-    return (
-        signed.select("doc_id", "text_hash", "n_shingles", "set_key")
-        .join(classes.select("set_key", "rep"), "set_key", "left")
-        .join(groups.withColumnRenamed("node", "rep"), "rep", "left")
-        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"), "text_hash")
-        .select(
-            "doc_id", "n_shingles", "component_id",
-            F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"), "text_hash",
-        )
+    groups = linked_groups(members, lambda pairs: similar_pairs(pairs, classes, sets), "near-duplicate")
+    named = name_groups(classes.select("set_key", "rep"), groups)
+
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
+    keyed = signed.select("doc_id", "text_hash", "n_shingles", "set_key")
+    known = look_up(keyed.where("set_key IS NOT NULL"), "set_key", named, "component")
+    return known.unionByName(keyed.where("set_key IS NULL"), allowMissingColumns=True).select(
+        "doc_id", "n_shingles", component.alias("component_id"),
+        F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"), "text_hash",
     )
 
 
