@@ -1,17 +1,19 @@
 """Exact n-gram Jaccard join of documents by vertical partitioning.
 
-The n-grams of all documents have one global order, that of their hashes. It
-is cut into fragments, and a document's set into one segment for each. What
-two sets share is counted fragment by fragment and summed.
+The n-grams of all documents have one global order, rare ones first. It is cut
+into fragments, and a document's set into one segment for each. What two sets
+share is counted fragment by fragment and summed.
 
 1. A first round counts, for each document, the n-grams that any other
    document holds too. Each fragment is counted alone and the counts are
    summed for each document. A document with fewer than 85 percent of shared
-   n-grams has no partner, so its set goes no further.
+   n-grams has no partner, so its set goes no further. The round also finds
+   the frequent n-grams, for the order.
 2. Two similar sets share one of their first n-grams in the global order.
-   Those put the remaining sets into buckets, whose members are compared in
-   rounds (see ``link_rounds``), so copies are not compared in all pairs.
-3. For a pair, overlaps are counted for each fragment and summed.
+   Those put the remaining sets into buckets. Each member is compared with the
+   bucket's leader, so copies are not compared in all pairs: the overlap of a
+   pair is counted for each fragment and summed.
+3. Members that are still apart are compared in blocks (see ``links``).
 """
 
 from __future__ import annotations
@@ -20,12 +22,13 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm.link_rounds import distinct_buckets, linked_groups, name_groups
+from streamtally.llm.links import distinct_buckets, linked_groups, name_groups
 from streamtally.llm.near_duplicates import may_be_among, shingle_set
 from streamtally.llm.tables import limit_batches, read_columns
 from streamtally.operators.components import look_up
@@ -39,9 +42,17 @@ SIMILAR_PERCENT = 85
 # Bytes of text whose n-grams make up one fragment of the first round, about.
 FRAGMENT_BYTES = 16_000_000
 
-# Segments of a set when pairs are compared: 2 to this power.
+# Rare n-grams fill fragments by their hashes: 2 to this power. Frequent ones follow, with a fragment for each power of 2
+# of their frequency.
 SEGMENT_BITS = 3
 
+# An n-gram counts as frequent from so many occurrences on, about.
+FREQUENT = 8
+
+# Frequencies are kept for groups of n-grams, so that they fit any executor: 2 to this power. Two n-grams that share a
+# group take the place of the more frequent one, in all documents alike.
+FREQUENCY_BITS = 20
+
 # N-grams and documents that a task sorts together.
 BLOCK_GRAMS = 2_000_000
 BLOCK_DOCS = 60_000
@@ -49,6 +60,9 @@ BLOCK_DOCS = 60_000
 # Stands for an n-gram that several documents of one block hold.
 _SEVERAL = 65_535
 
+# Marks rows that hold no document but a group of n-grams (in place of the text's hash) and its frequency.
+_FREQUENCY = -1
+
 _DOCS = pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n", pa.int64()), ("shared", pa.int64())])
 _CUT = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("grams", pa.binary()), ("owners", pa.binary()), ("docs", pa.list_(_DOCS))])
 _CUT_SQL = "part long, block long, grams binary, owners binary, docs array<struct<doc_id: long, text_hash: long, n: long, shared: long>>"
@@ -120,6 +134,11 @@ def _count_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             at += len(grams)
             if len(own):
                 found.append({"part": part, "block": block, "owners": own.tobytes()})
+        grams = np.concatenate([g for _, g, _ in held])
+        often = np.flatnonzero(counts[place] >= FREQUENT)
+        levels = pd.Series(counts[place[often]]).groupby(grams[often] >> np.uint32(32 - FREQUENCY_BITS)).max()
+        listed = [dict(doc_id=None, text_hash=int(g), n=int(n), shared=_FREQUENCY) for g, n in levels.items()]
+        found.append({"part": part, "block": -1 - part, "docs": listed})
         yield pa.RecordBatch.from_pylist(found, _CUT)
 
 
@@ -148,7 +167,8 @@ def shared_grams(texts: DataFrame, size: int = GRAM_WORDS) -> DataFrame:
 
     ``n`` is the number of distinct n-grams, ``shared`` the number of those
     that other rows hold too, or slightly more, since 32 bits tell the n-grams
-    of a fragment apart.
+    of a fragment apart. Rows with ``shared`` -1 hold the frequency ``n`` of a
+    group of n-grams.
     """
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragments = 1 + total // FRAGMENT_BYTES
@@ -165,12 +185,21 @@ _SEGMENTS = pa.schema([
 ])
 
 
-def segments(texts: DataFrame, size: int) -> DataFrame:
-    """The set of each row of ``texts`` (doc_id, text_hash, text) as one row for each segment.
+def frequency_levels(counted: DataFrame) -> np.ndarray:
+    """Level of each group of n-grams: 0 for rare ones, else one more for each power of 2 of its frequency."""
+    found = counted.where(F.col("shared") == _FREQUENCY).groupBy("text_hash").agg(F.max("n").alias("n")).toPandas()
+    levels = np.zeros(1 << FREQUENCY_BITS, dtype=np.uint8)
+    levels[found["text_hash"].to_numpy(dtype=np.int64)] = np.log2(found["n"].to_numpy(dtype=np.float64) / FREQUENT) + 1
+    return levels
+
+
+def segments(texts: DataFrame, size: int, levels: np.ndarray) -> DataFrame:
+    """The set of each row of ``texts`` (doc_id, text_hash, text) as one row for each segment, in the global order.
 
     ``set_key`` names the set, ``n`` is its size and ``before`` the number of
     its n-grams in earlier segments.
     """
+    shared = texts.sparkSession.sparkContext.broadcast(levels)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,7 +207,10 @@ def segments(texts: DataFrame, size: int) -> DataFrame:
             for doc_id, text_hash, text in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
                 grams = shingle_set(text, size)
                 key = xxhash.xxh3_128_digest(grams.tobytes())
-                parts = grams >> np.uint64(64 - SEGMENT_BITS)
+                level = shared.value[grams.astype(np.uint32) >> np.uint32(32 - FREQUENCY_BITS)].astype(np.int64)
+                parts = np.where(level > 0, level + (1 << SEGMENT_BITS), (grams >> np.uint64(64 - SEGMENT_BITS)).astype(np.int64))
+                order = np.argsort(parts, kind="stable")
+                grams, parts = grams[order], parts[order]
                 cuts = [0, *(np.flatnonzero(parts[1:] != parts[:-1]) + 1).tolist(), len(grams)]
                 for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                     rows.append((doc_id, text_hash, key, len(grams), a, int(parts[a]), grams[a:b].view(np.int64)))
@@ -222,20 +254,21 @@ def similar_groups(docs: DataFrame, size: int = GRAM_WORDS) -> DataFrame:
     hopeful = counted.where(f"doc_id IS NOT NULL AND n > 0 AND 100 * shared >= {SIMILAR_PERCENT} * n")
     hopeful = hopeful.select("doc_id", "text_hash").distinct()
     kept = texts.where(may_be_among(hopeful.select("doc_id"))("doc_id")).join(hopeful, ["doc_id", "text_hash"], "left_semi")
-    found = materialize(spark, segments(kept, size), "jaccard-segments")
+    found = materialize(spark, segments(kept, size, frequency_levels(counted)), "jaccard-segments")
     sets = materialize(spark, found.select("set_key", "n", "before", "part", "grams").dropDuplicates(["set_key", "part"]), "jaccard-sets")
 
     first = 1 + F.floor(F.col("n") * (100 - SIMILAR_PERCENT) / 100) - F.col("before")
     ahead = sets.where(first > 0).select(
-        F.explode(F.slice("grams", F.lit(1), first.cast("int"))).alias("bucket"), F.col("set_key").alias("rep")
+        F.explode(F.slice("grams", F.lit(1), first.cast("int"))).alias("bucket"), F.col("set_key").alias("rep"), "n"
     )
     ahead = materialize(spark, distinct_buckets(ahead), "jaccard-first-grams")
-    linked = linked_groups(ahead, lambda pairs: similar_pairs(pairs, sets), "jaccard")
+    whole = sets.groupBy("set_key").agg(F.flatten(F.collect_list("grams")).alias("shingles"))
+    linked = linked_groups(ahead, lambda pairs: similar_pairs(pairs, sets), whole, SIMILAR_PERCENT, "jaccard")
 
     owners = found.select("doc_id", "text_hash", "set_key").distinct()
     named = name_groups(owners.groupBy("set_key").agg(F.min("doc_id").alias("rep")), linked)
     named = look_up(owners, "set_key", named, "component")
-    return counted.join(named.select("doc_id", "text_hash", "component"), ["doc_id", "text_hash"], "left").select(
+    return counted.where(F.col("shared") != _FREQUENCY).join(named.select("doc_id", "text_hash", "component"), ["doc_id", "text_hash"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
 

@@ -7,10 +7,9 @@
    plain MinHash. Bands of four values put similar sets into common buckets:
    two sets of similarity 0.8 miss each other in all 32 bands once in 20
    million.
-3. The members of the buckets are compared by their full sets in rounds (see
-   ``link_rounds``). Members that are already known to be connected are not
-   compared again, so copies are not compared in all pairs, and a pair that
-   meets in many bands is compared once.
+3. The members of the buckets are compared by their full sets (see ``links``).
+   Members that are already known to be connected are not compared again, so
+   copies are not compared in all pairs.
 4. Connected components of the links are the groups.
 """
 
@@ -24,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm.link_rounds import distinct_buckets, linked_groups, name_groups
+from streamtally.llm.links import distinct_buckets, linked_groups, name_groups
 from streamtally.llm.tables import limit_batches, read_columns
 from streamtally.operators.components import look_up
 from streamtally.sources.sinks import materialize
@@ -152,13 +151,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
         spark, classes.select("set_key", F.col("first.doc_id").alias("rep"), "first.n_shingles", "first.bands"), "near-duplicate-classes"
     )
 
-    placed = distinct_buckets(classes.select(F.col("set_key").alias("rep"), F.explode("bands").alias("bucket")))
+    placed = distinct_buckets(classes.select(F.col("set_key").alias("rep"), F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket")))
     members = materialize(spark, placed, "near-duplicate-members")
     wanted = members.select(F.col("rep").alias("set_key")).distinct().join(classes.select("set_key", F.col("rep").alias("doc_id")), "set_key")
     chosen = texts.where(may_be_among(wanted.select("doc_id"))("doc_id")).join(wanted.select("doc_id"), "doc_id", "left_semi")
     sets = chosen.select("text").mapInPandas(shingle, "set_key binary, shingles array<long>")
     sets = materialize(spark, sets.dropDuplicates(["set_key"]), "near-duplicate-sets")
-    groups = linked_groups(members, lambda pairs: similar_pairs(pairs, classes, sets), "near-duplicate")
+    groups = linked_groups(members, lambda pairs: similar_pairs(pairs, classes, sets), sets, SIMILAR_PERCENT, "near-duplicate")
     named = name_groups(classes.select("set_key", "rep"), groups)
 
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

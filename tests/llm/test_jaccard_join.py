@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from streamtally.llm import jaccard_join
+from streamtally.llm import jaccard_join, links
 from tests.llm.test_text_filters import ONE, OTHER, words
 
 
@@ -47,6 +47,7 @@ def test_groups_equal_all_pairs(spark, monkeypatch, block):
     """Also with blocks of few documents and many fragments."""
     monkeypatch.setattr(jaccard_join, "BLOCK_GRAMS", block)
     monkeypatch.setattr(jaccard_join, "FRAGMENT_BYTES", 40 * block)
+    monkeypatch.setattr(links, "BLOCK_MEMBERS", 7 if block == 300 else 256)
     texts = drifting_copies()
     rows = [(i, t, 0.5) for i, t in texts.items()] + [(3, texts[3], 0.1), (None, texts[3], 0.1), (None, None, None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, component double")

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from streamtally.llm import language_id, link_rounds, mixing, near_duplicates, quality
+from streamtally.llm import language_id, links, mixing, near_duplicates, quality
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, mix_slot string, verdict string"
 
@@ -98,10 +98,10 @@ def groups_by_definition(texts: dict[int, str | None], size: int) -> dict[int, i
     return group
 
 
-@pytest.mark.parametrize("more", [1, 4])
-def test_groups_equal_all_pairs(spark, monkeypatch, more):
-    """Also with one leader for each bucket in every round."""
-    monkeypatch.setattr(link_rounds, "MORE_LEADERS", more)
+@pytest.mark.parametrize("members", [4, 256])
+def test_groups_equal_all_pairs(spark, monkeypatch, members):
+    """Also with buckets cut into blocks of four members."""
+    monkeypatch.setattr(links, "BLOCK_MEMBERS", members)
     rng = random.Random(3)
     base, texts = words(1, 120, ONE).split(), {}
     for i in range(60):  # copies that drift apart, so that groups are chains
