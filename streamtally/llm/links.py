@@ -66,10 +66,10 @@ def _block_links(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd
     """Links within each run of rows of one ``block``; rows come sorted by block."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        names = rows["component"].tolist()
         groups = np.unique(rows["component"], return_inverse=True)[1]
-        reps = rows["rep"].tolist()
         found = connecting_links(rows["shingles"].tolist(), groups, rows["probe"].to_numpy(), percent)
-        return pd.DataFrame([sorted((reps[i], reps[j])) for i, j in found], columns=["a", "b"])
+        return pd.DataFrame([sorted((names[i], names[j])) for i, j in found], columns=["a", "b"])
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -90,7 +90,10 @@ def _blocks(count: Column, shingles: Column) -> Column:
 
 
 def remaining_links(waiting: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` between members of one bucket in different groups; ``waiting`` holds bucket, rep, n, component."""
+    """Pairs ``a, b`` of different components that a link between members of one bucket connects.
+
+    ``waiting`` holds bucket, rep, n, component.
+    """
     parts = waiting.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.sum("n").alias("n"))
     largest = F.max(F.struct("size", "component", "n"))
     buckets = parts.groupBy("bucket").agg(largest.alias("main"), F.sum("size").alias("size"), F.sum("n").alias("n"), F.count("*").alias("apart"))
@@ -106,7 +109,7 @@ def remaining_links(waiting: DataFrame, sets: DataFrame, percent: int) -> DataFr
     blocks = as_member.unionByName(as_probe).groupBy(F.xxhash64("bucket", "i", "j").alias("block"), "rep", "component").agg(F.max("probe").alias("probe"))
     rows = blocks.join(sets.select(F.col("set_key").alias("rep"), "shingles"), "rep").repartition("block").sortWithinPartitions("block", "rep")
     kind = dict(waiting.dtypes)["rep"]
-    return rows.select("block", "rep", "component", "probe", "shingles").mapInPandas(_block_links(percent), f"a {kind}, b {kind}")
+    return rows.select("block", "rep", "component", "probe", "shingles").mapInPandas(_block_links(percent), f"a {kind}, b {kind}").distinct()
 
 
 def linked_groups(

@@ -60,8 +60,15 @@ DOUBTFUL_NAMES = set(
     "newsletter notice notification pager pagination popup promo promoted promotion related replies reply respond search share "
     "sharing sidebar signup skip social sponsor sponsored subscribe subscription tags toolbar widget".split()
 )
-# A name after one of these says what a part has or lacks, not what it is.
-ABOUT = {"has", "with", "no", "without", "hide", "show"}
+# Those that name reader comments, adverts, newsletters and notices and nothing else. Such parts are never in the article.
+CERTAIN_NAMES = set(
+    "ads advert adverts advertisement advertising comment comments consent cookies disqus gdpr newsletter sponsored subscribe "
+    "subscription".split()
+)
+# A name after one of these says what a part has, lacks or is filed under, not what it is.
+ABOUT = {"has", "with", "no", "without", "hide", "show", "category", "tag", "topic"}
+# A name before one of these tells a state of the page.
+STATES = {"open", "closed", "enabled", "disabled", "on", "off"}
 ARTICLES = {"article", "main"}
 PARAGRAPHS = set("p pre blockquote td li dd h1 h2 h3 h4 h5 h6 figcaption".split())
 
@@ -71,12 +78,18 @@ MAX_LINKS = 0.3
 
 # What the points of a part with a doubtful name count against those of the rest of the page; it stays if they are more.
 NAMED_WEIGHT = 0.25
+# Weight of a part with a certain name.
+NEVER = 0.0
 # A section of an article stays despite its name if its paragraphs have this part of the others' mean points.
 SECTION_SHARE = 0.7
 
 
+# Elements that lie deeper than this are put beside each other, so that a page of unclosed tags is read in one go.
+MAX_DEPTH = 500
+
+
 class Element:
-    __slots__ = ("inside", "links", "parent", "parts", "points", "size", "tag", "weight")
+    __slots__ = ("depth", "inside", "links", "paragraph", "parent", "parts", "points", "size", "tag", "weight")
 
     def __init__(self, tag: str, parent: Element | None, weight: float | None = None):
         self.tag, self.parent = tag, parent
@@ -85,6 +98,11 @@ class Element:
         self.inside = parent is not None and (parent.inside or tag in ARTICLES)  # in or at an article element
         self.size = self.links = 0  # characters of text, and those in links
         self.points = 0.0
+        self.depth = parent.depth + 1 if parent is not None else 0
+        # The open paragraph that a new block ends.
+        self.paragraph: Element | None = self if tag == "p" else None
+        if parent is not None and tag != "p" and tag not in PARAGRAPH_ENDS:
+            self.paragraph = parent.paragraph
 
 
 def _is_dropped(tag: str, attributes: str, inside: bool) -> bool:
@@ -95,16 +113,18 @@ def _is_dropped(tag: str, attributes: str, inside: bool) -> bool:
 
 def _doubt(tag: str, attributes: str) -> float | None:
     """Weight of an element that may lie outside the article by its names or tag; None for others."""
-    if tag in ARTICLES:
-        return None
-    for found in NAMES.findall(attributes):
-        for name in "".join(found).lower().split():
-            before = ""
-            for word in WORDS.findall(name):
-                if word in DOUBTFUL_NAMES and before not in ABOUT:
-                    return NAMED_WEIGHT
-                before = word
-    return 1.0 if tag == "form" else None
+    names = [name for found in NAMES.findall(attributes) for name in "".join(found).lower().split()]
+    if tag in ARTICLES:  # readers' comments are often marked up as articles of their own
+        return NEVER if "comment" in names or "comment-body" in names else None
+    weight = 1.0 if tag == "form" else None
+    for name in names:
+        words = WORDS.findall(name)
+        for before, word, after in zip(["", *words], words, [*words[1:], ""]):
+            if word in DOUBTFUL_NAMES | CERTAIN_NAMES and before not in ABOUT and after not in STATES:
+                if word in CERTAIN_NAMES:
+                    return NEVER
+                weight = NAMED_WEIGHT
+    return weight
 
 
 def parse(page: str) -> Element:
@@ -112,11 +132,13 @@ def parse(page: str) -> Element:
     root = here = Element("html", None)
     skipping = 0  # depth inside a dropped part, whose elements are only counted
     skipped: list[str] = []
-    at = 0
-    while found := TOKEN.search(page, at):
+    at, last = 0, page.rfind(">") + 1  # no tag ends after that
+    while found := TOKEN.search(page, at, last):
         if found.start() > at and not skipping:
             here.parts.append(page[at : found.start()])
         at = found.end()
+        if found[0].startswith("<!--") and not found[0].endswith("-->"):
+            at = len(page)
         close, tag, attributes = found.group(1, 2, 3) if found.group(2) else found.group(4, 5, 6)
         if tag is None:
             continue
@@ -153,6 +175,8 @@ def parse(page: str) -> Element:
         if tag in ("html", "body"):
             continue
         here = _parent_for(here, tag)
+        if here.depth >= MAX_DEPTH:
+            here = here.parent
         if _is_dropped(tag, attributes, here.inside):
             skipped, skipping = [tag], 1
             here.parts.append(Element("hr", here))  # what stands before and after are different blocks
@@ -169,12 +193,8 @@ def _parent_for(here: Element, tag: str) -> Element:
     """Where a new element goes, after the ends that its tag implies."""
     if tag in INLINE:
         return here
-    node = here
-    while node.parent is not None and node.tag not in PARAGRAPH_ENDS:
-        if node.tag == "p":
-            here = node.parent
-            break
-        node = node.parent
+    if here.paragraph is not None:
+        here = here.paragraph.parent
     closes, within = ENDS.get(tag, (set(), set()))
     node = here
     while closes and node.parent is not None and node.tag not in within:
@@ -215,6 +235,17 @@ def _paragraph_points(node: Element) -> float:
     return (1 + sum(p.count(",") for p in own) + min(node.size / 100, 3)) * (1 - node.links / node.size)
 
 
+def cut_certain(root: Element) -> None:
+    """Empty the elements whose names rule them out, but for those that hold an article."""
+    elements = _in_order(root)
+    holds = {node: node.tag in ARTICLES and node.weight is None for node in elements}
+    for node in reversed(elements[1:]):
+        holds[node.parent] |= holds[node]
+    for node in elements:
+        if node.weight == NEVER and not holds[node]:
+            node.tag, node.parts = "hr", []
+
+
 def cut_doubtful(root: Element) -> None:
     """Empty the elements that may lie outside the article and whose paragraphs score low."""
     elements = _in_order(root)
@@ -224,7 +255,7 @@ def cut_doubtful(root: Element) -> None:
     points = {node: _paragraph_points(node) for node in elements}
     doubtful: set[Element] = set()
     for node in elements:
-        if node.weight == NAMED_WEIGHT or node.parent in doubtful:
+        if node.weight in (NEVER, NAMED_WEIGHT) or node.parent in doubtful:
             doubtful.add(node)
     plain = [p for node, p in points.items() if p and node not in doubtful]
     held, count = dict(points), {node: int(p > 0) for node, p in points.items()}
@@ -232,7 +263,7 @@ def cut_doubtful(root: Element) -> None:
         held[node.parent] += held[node]
         count[node.parent] += count[node]
     for node in elements:
-        if node.weight is None or held[node] * node.weight > held[root] - held[node]:
+        if not node.weight or held[node] * node.weight > held[root] - held[node]:
             continue
         if node.tag == "section" and node.inside and plain and node.links <= MAX_LINKS * node.size:
             if held[node] * len(plain) >= SECTION_SHARE * sum(plain) * max(count[node], 1):
@@ -258,6 +289,7 @@ def score(root: Element) -> list[Element]:
 
 def article_parts(root: Element) -> list[Element]:
     """The best container, or it and the siblings that belong to the article, in page order."""
+    cut_certain(root)
     cut_doubtful(root)
     elements = score(root)
     best = max(elements, key=lambda e: e.points)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,3 +125,26 @@ def test_every_notice_of_one_document_is_found(spark):
     text = " x ".join(notice for _, notice, _ in licenses.TEMPLATES)
     found = licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
     assert found.labels == ",".join(sorted({label for label, _, _ in licenses.TEMPLATES} | {"apache"}))
+
+
+# Made-up article and reader comments of equal length.
+ARTICLE, COMMENTS = PROSE * 2, PROSE.replace("<p>", "<p>Reader: ") * 9
+
+
+@pytest.mark.parametrize("page", [
+    f'<article>{ARTICLE}<section id="comments">{COMMENTS}</section></article>',
+    f'<article>{ARTICLE}<section class="newsletter"><p>Get our letter, free, weekly, and more.</p></section></article>',
+    f'<article>{ARTICLE}</article><div class="comments-area">{COMMENTS}</div>',
+    f'<div id="post">{ARTICLE}</div><ol class="comment-list"><li><article class="comment">{COMMENTS}</article></li></ol>',
+    f'<div class="page comments-open category-newsletter"><article class="post tag-comments">{ARTICLE}</article></div>',
+    f'<div class="comments"><article>{ARTICLE}</article></div>',
+])
+def test_reader_comments_and_notices_are_left_out(page):
+    assert main_text.main_text(f"<html><body>{page}</body></html>").split("\n") == [PROSE[3:-4]] * 2
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<div>", "<p><b>", "</i>", "<li><div>", "<!-- ", "<td>x"])
+def test_long_broken_pages_take_seconds(unit):
+    began = time.monotonic()
+    main_text.main_text(f"<p>{PROSE}</p>" + unit * (1_000_000 // len(unit)))
+    assert time.monotonic() - began < 30
