@@ -142,6 +142,22 @@ def in_mix_order(mixed: DataFrame) -> DataFrame:
     return mixed.repartitionByRange(parts, "mix_position").sortWithinPartitions("mix_position").drop("mix_slot", "mix_position")
 
 
+def with_stored_position(stored: DataFrame) -> DataFrame:
+    """``stored`` with ``mix_position``, its rows' places from 0 in the order in which they were written.
+
+    Spark reads files by size, so the order of :func:`in_mix_order` is lost
+    when its table is read. It is taken back from the numbers of the files and
+    the rows in them. ``stored`` must be a table as read from Parquet files.
+    """
+    placed = stored.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    files = placed.groupBy("__file").agg(F.count("*").alias("n"))
+    number = F.regexp_extract("__file", r"part-(\d+)", 1).cast("long")
+    before = Window.orderBy(number, "__file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
+    starts = files.select("__file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__start"))
+    position = (F.col("__start") + F.col("__row")).alias("mix_position")
+    return placed.join(starts, "__file").select(*[f"`{c}`" for c in stored.columns if c != "mix_position"], position)
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document in a mix of the sources.
 

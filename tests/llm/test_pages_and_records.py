@@ -148,3 +148,9 @@ def test_long_broken_pages_take_seconds(unit):
     began = time.monotonic()
     main_text.main_text(f"<p>{PROSE}</p>" + unit * (1_000_000 // len(unit)))
     assert time.monotonic() - began < 30
+
+
+def test_every_key_phrase_holds_an_anchor(spark):
+    texts = [(" -- ".join(keys[0].upper().split()),) for _, _, keys in licenses.TEMPLATES] + [("This text is CC BY-SA 4.0 and free.",)]
+    found = licenses.tokens(spark.createDataFrame(texts, "text string"))
+    assert found.where("words IS NULL").count() == 0
