@@ -34,8 +34,12 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document (little-endian 32-bit integers), in the order of the mix."""
-    return bpe.encode_texts(docs, bpe.load_codec(), keep=("doc_id", "source", "lang"))
+    """Token ids of each document (little-endian 32-bit integers), with its place in the mix.
+
+    Sorting by ``mix_position`` gives the order of the mix. A null text has no tokens.
+    """
+    placed = mixing.with_stored_position(docs)
+    return bpe.encode_texts(placed, bpe.load_codec(), keep=("doc_id", "source", "lang", "mix_position"))
 
 
 STAGES = [
