@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "record_lines", "text_lines", "string_messages", "avro_messages", "avro_schemas",
-    "feeder_scripts", "feeder_steps", "events", "documents",
+    "feeder_scripts", "feeder_steps", "events", "documents", "topic_appends",
 ]
 
 

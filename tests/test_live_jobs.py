@@ -16,7 +16,7 @@ from streamtally.operators import records as R
 from streamtally.plans import board, capture, devices, feeder, streams, topics, words
 from streamtally.sources.tables import read_table
 from streamtally.streaming import runner as S
-from tests.compare import duck, spark_rows
+from tests.compare import assert_same, duck, spark_rows
 
 SECOND = dt.timedelta(seconds=1)
 
@@ -239,3 +239,19 @@ def test_windows_close_once_while_a_table_is_read(spark, odd, scratch):
     assert parts.where("n <> size(tags)").isEmpty()
     again = streams.watermarked_sliding_tagged_count(spark, odd, work=scratch, slices=4)
     assert spark_rows(again) == spark_rows(parts)
+
+
+def test_alarms_do_not_depend_on_which_stream_runs_ahead(spark, odd, scratch):
+    """The journal lands after the messages, so that alarms are raised, then completed or withdrawn."""
+    feeds, work = os.path.join(scratch, "feeds"), os.path.join(scratch, "work")
+    for name in ("string_messages", "avro_messages"):
+        land(odd, name, 1, 0, feeds)
+    land(odd, "topic_appends", 3, 0, feeds)
+    topics.unappended_messages(spark, feeds, work=work, every="0 seconds")
+    early = topics.read_alarms(spark, work).count()
+    for number in (1, 2):
+        land(odd, "topic_appends", 3, number, feeds)
+    found = topics.unappended_messages(spark, feeds, work=work, every="0 seconds")
+    assert_same(found, duck(odd), topics.UNAPPENDED_MESSAGES_SQL)
+    assert early > found.count() > 0
+    assert found.where("appended_at IS NOT NULL").count() > 0
