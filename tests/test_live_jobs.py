@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import utf8_text
 from streamtally.operators import records as R
-from streamtally.plans import board, capture, devices, feeder, streams, topics, words
+from streamtally.plans import board, capture, devices, feeder, gateways, streams, topics, words
 from streamtally.sources.tables import read_table
 from streamtally.streaming import runner as S
 from tests.compare import assert_same, duck, spark_rows
@@ -255,3 +255,65 @@ def test_alarms_do_not_depend_on_which_stream_runs_ahead(spark, odd, scratch):
     assert_same(found, duck(odd), topics.UNAPPENDED_MESSAGES_SQL)
     assert early > found.count() > 0
     assert found.where("appended_at IS NOT NULL").count() > 0
+
+
+def test_gateway_windows_equal_reference_sql(spark, odd, sf0001):
+    for folder in (odd, sf0001):
+        found = gateways.gateway_pulse(spark, folder)
+        assert_same(found, duck(folder), gateways.GATEWAY_PULSE_SQL)
+        lines = read_table(spark, folder, "record_lines").select("line_id").distinct().count()
+        assert found.agg(F.sum("n_lines")).first()[0] == 2 * lines
+
+
+def test_gateway_windows_survive_late_lines_and_a_restart(spark, odd, scratch):
+    """The last slice lands first; copies of lines come again after the restart."""
+    feeds, work = os.path.join(scratch, "feeds"), os.path.join(scratch, "work")
+    land(odd, "record_lines", 3, 2, feeds)
+    job = gateways.start_gateway_pulse(spark, feeds, work, "0 seconds", fold_every=2)
+    job.catch_up()
+    before = gateways.read_gateway_pulse(spark, work).agg(F.sum("n_lines")).first()[0]
+    land(odd, "record_lines", 3, 0, feeds)
+    job.catch_up()
+    assert gateways.read_gateway_pulse(spark, work).agg(F.sum("n_lines")).first()[0] > before > 0
+    job.stop()
+    land(odd, "record_lines", 3, 1, feeds)
+    land(odd, "record_lines", 1, 0, feeds + "-again")
+    os.rename(f"{feeds}-again/record_lines.parquet/part-0.parquet", f"{feeds}/record_lines.parquet/part-again.parquet")
+    assert_same(gateways.gateway_pulse(spark, feeds, work, "0 seconds"), duck(odd), gateways.GATEWAY_PULSE_SQL)
+
+
+def test_gateway_windows_close_while_nothing_arrives(spark):
+    """One line at second 20: its windows start at 8 and 16, the silent one at 24."""
+    at = lambda second: dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc) + second * SECOND
+    lines = spark.createDataFrame([(1, "gate", at(20))], "line_id long, source string, arrival_ts timestamp")
+    slices = gateways.count_slices(lines)
+    seen = lambda second: sorted(
+        (r.start, r.n_lines) for r in gateways.closed_windows(slices, at(second)).select(
+            (F.unix_seconds("window_start") - int(at(0).timestamp())).alias("start"), "n_lines"
+        ).collect()
+    )
+    assert [seen(s) for s in (23, 24, 32, 39, 40, 4000)] == [[], [(8, 1)], [(8, 1), (16, 1)], [(8, 1), (16, 1)]] + 2 * [[(8, 1), (16, 1), (24, 0)]]
+
+
+def test_word_counts_run_until_stopped(spark, odd, scratch):
+    feeds = os.path.join(scratch, "feeds")
+    plain, tagged = os.path.join(scratch, "plain"), os.path.join(scratch, "tagged")
+
+    def start():
+        return [
+            streams.start_word_counts(spark, feeds, plain, every="0 seconds", fold_every=2),
+            streams.start_tagged_word_counts(spark, feeds, tagged, "16 seconds", "8 seconds", False, every="0 seconds", fold_every=2),
+        ]
+
+    for number in range(3):
+        for name in ("text_lines", "record_lines"):
+            land(odd, name, 3, number, feeds)
+        if number != 1:  # the second part lands while the jobs run
+            jobs = start()
+        for job in jobs:
+            job.catch_up()
+        if number:
+            for job in jobs:
+                job.stop()
+    assert_same(streams.read_word_counts(spark, plain), duck(odd), streams.BATCH_WORD_COUNT_SQL)
+    assert_same(streams.read_tagged_word_counts(spark, tagged), duck(odd), streams.SLIDING_TAGGED_WORD_COUNT_SQL)
