@@ -9,6 +9,8 @@ The capture index sorts the records by reversed-host URL keys
 directory keeps the first and last key of each block; a search compares the
 wanted keys with the directory, opens only the blocks they can be in, finds
 them there by binary search and reads only their ranges from the archives.
+Blocks lie in shelves, one for each range of keys that a task has sorted, so
+that a search for many URLs is split by shelf.
 
 Tasks write archives through the file system of the work folder's URI. A
 repeated task writes a new file, and only the files of finished tasks are in
@@ -25,10 +27,12 @@ import uuid
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import quote, urlsplit
 
 import pandas as pd
 import pyarrow.fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +52,7 @@ BLOCK_CAPTURES = 2048
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 CAPTURE = "url_key string, page_id long, archive string, offset long, length long"
+CAPTURE_NAMES = [field.split()[0] for field in CAPTURE.split(", ")]
 RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
@@ -153,7 +158,7 @@ def write_archives(pages: DataFrame) -> DataFrame:
                     out.write(member)
                     places.append((url_key(row.url), page, f"{folder}/{name}", at, len(member)))
                     at += len(member)
-                yield pd.DataFrame(places, columns=["url_key", "page_id", "archive", "offset", "length"]).astype({"page_id": "Int64"})
+                yield pd.DataFrame(places, columns=CAPTURE_NAMES).astype({"page_id": "Int64"})
         finally:
             if out is not None:
                 out.close()
@@ -162,39 +167,49 @@ def write_archives(pages: DataFrame) -> DataFrame:
 
 
 def build_index(captures: DataFrame) -> DataFrame:
-    """Blocks of up to ``BLOCK_CAPTURES`` captures in key order: first_key, last_key, block (compressed lines)."""
+    """Blocks of ``BLOCK_CAPTURES`` captures in key order: shelf, first_key, last_key, block (compressed lines).
+
+    The last block of a shelf may hold fewer. A key with very many captures
+    spreads over blocks and shelves.
+    """
     spark = captures.sparkSession
     order = ["url_key", "archive", "offset"]
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for at in range(0, len(frame), BLOCK_CAPTURES):
-                part = frame.iloc[at : at + BLOCK_CAPTURES]
-                pages = [None if pd.isna(p) else int(p) for p in part["page_id"]]
-                rows = zip(part["url_key"], pages, part["archive"], part["offset"].tolist(), part["length"].tolist(), strict=True)
-                lines = "\n".join(json.dumps(row, ensure_ascii=False) for row in rows)
-                yield pd.DataFrame({
-                    "first_key": [part["url_key"].iloc[0]], "last_key": [part["url_key"].iloc[-1]],
-                    "block": [zlib.compress(lines.encode("utf-8", "replace"))],
-                })
+        shelf = TaskContext.get().partitionId()
+        captures_in_order = (row for frame in frames for row in frame[CAPTURE_NAMES].itertuples(index=False, name=None))
+        while rows := list(islice(captures_in_order, BLOCK_CAPTURES)):
+            lines = (json.dumps((key, None if pd.isna(page) else int(page), *place), ensure_ascii=False) for key, page, *place in rows)
+            block = zlib.compress("\n".join(lines).encode("utf-8", "replace"))
+            yield pd.DataFrame({"shelf": [shelf], "first_key": [rows[0][0]], "last_key": [rows[-1][0]], "block": [block]})
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     in_order = captures.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    return materialize(spark, in_order.mapInPandas(pack, "first_key string, last_key string, block binary"), "web-capture-index")
+    return materialize(spark, in_order.mapInPandas(pack, "shelf int, first_key string, last_key string, block binary"), "web-capture-index")
 
 
 def _open_block(block: bytes) -> list[list]:
     return [json.loads(line) for line in zlib.decompress(block).decode().split("\n")]
 
 
+def _search_block(block: bytes, wanted: list[str]) -> list[list]:
+    """Captures of the ``wanted`` keys in one block, each key found by binary search."""
+    rows = _open_block(block)
+    keys = [row[0] for row in rows]
+    return [row for key in wanted for row in rows[bisect_left(keys, key) : bisect_right(keys, key)]]
+
+
+def _as_captures(rows: list[list]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=CAPTURE_NAMES).astype({"page_id": "Int64", "offset": "int64", "length": "int64"})
+
+
 def all_captures(index: DataFrame) -> DataFrame:
     """Every capture of an index."""
 
     def unpack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for block in frame["block"]:
-                rows = pd.DataFrame(_open_block(block), columns=["url_key", "page_id", "archive", "offset", "length"])
-                yield rows.astype({"page_id": "Int64"})
+                yield _as_captures(_open_block(block))
 
     return index.select("block").mapInPandas(unpack, CAPTURE)
 
@@ -213,15 +228,41 @@ def find_captures(index: DataFrame, urls: list[str]) -> DataFrame:
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for block in frame["block"]:
-                rows = _open_block(block)
-                keys = [row[0] for row in rows]
-                found = [row for key in wanted for row in rows[bisect_left(keys, key) : bisect_right(keys, key)]]
-                yield pd.DataFrame(found, columns=["url_key", "page_id", "archive", "offset", "length"]).astype({"page_id": "Int64"})
+                yield _as_captures(_search_block(block, wanted))
 
     near = index.where((F.col("last_key") >= wanted[0]) & (F.col("first_key") <= wanted[-1])) if wanted else index.limit(0)
     return near.where(may_hold(F.col("first_key"), F.col("last_key"))).select("block").mapInPandas(search, CAPTURE)
 
 
+def find_all_captures(index: DataFrame, urls: DataFrame) -> DataFrame:
+    """Captures of every URL in the column ``url`` of ``urls``, however many there are; repeated URLs count once.
+
+    The first and last keys of the shelves (one row for each shuffle
+    partition of the index) send each key to the shelves that can hold it.
+    There the directory names the blocks to open. A null URL finds the
+    captures without a URL.
+    """
+    ends = index.groupBy("shelf").agg(F.min("first_key").alias("first"), F.max("last_key").alias("last")).orderBy("shelf").collect()
+    shelves, firsts, lasts = ([row[i] for row in ends] for i in range(3))
+
+    def address(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            keys = {url_key(url) for url in frame["url"]}
+            places = [(shelf, key) for key in keys for shelf in shelves[bisect_left(lasts, key) : bisect_right(firsts, key)]]
+            yield pd.DataFrame(places, columns=["shelf", "url_key"])
+
+    def search(keys: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
+        wanted, found = sorted(keys["url_key"]), []
+        for first, last, block in zip(blocks["first_key"], blocks["last_key"], blocks["block"], strict=True):
+            near = wanted[bisect_left(wanted, first) : bisect_right(wanted, last)]
+            if near:
+                found += _search_block(block, near)
+        return _as_captures(found)
+
+    wanted = urls.select("url").mapInPandas(address, "shelf int, url_key string").distinct()
+    return wanted.groupBy("shelf").cogroup(index.groupBy("shelf")).applyInPandas(search, CAPTURE)
+
+
 def read_records(captures: DataFrame) -> DataFrame:
     """The archived records (``RECORD``) at the ranges of ``captures``; each stretch of an archive is read in one task, in order."""
 
@@ -243,9 +284,9 @@ def read_records(captures: DataFrame) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages and read every record back through the capture index.
+    """Archive all pages, look up the URL of each in the capture index and read its records back.
 
     Columns: page_id, payload_bytes, payload_digest, record_type, refers_to.
     """
     pages = read_columns(spark, folder, "pages", "page_id", "url", "html")
-    return read_records(all_captures(build_index(write_archives(pages))))
+    return read_records(find_all_captures(build_index(write_archives(pages)), pages))

@@ -69,6 +69,34 @@ def test_archives_read_back(spark):
         assert gzip.decompress(file.read(place.length)).startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
 
 
+def test_search_for_many_urls_equals_a_full_scan(spark, monkeypatch):
+    """A third of the captures share one URL, which then fills several blocks and shelves."""
+    monkeypatch.setattr(warc, "BLOCK_CAPTURES", 50)
+    urls = [None if i % 50 == 1 else "http://hot.org/" if i % 3 == 0 else f"http://h{i % 7}.org/p{i % 400}" for i in range(3000)]
+    made = [(warc.url_key(url), i, "a", i, 1) for i, url in enumerate(urls)]
+    index = warc.build_index(spark.createDataFrame(made, warc.CAPTURE).repartition(3))
+    assert index.select("shelf").distinct().count() > 1 and index.count() >= 60
+    for wanted in (urls, urls[:40] + ["http://none.org", "zzz", ""], [None], []):
+        keys = {warc.url_key(url) for url in wanted}
+        found = warc.find_all_captures(index, spark.createDataFrame([(url,) for url in wanted], "url string")).collect()
+        assert sorted(tuple(r) for r in found) == sorted(row for row in made if row[0] in keys)
+
+
+def test_archived_pages_equal_their_definition(spark, sf0001):
+    pages = spark.read.parquet(f"{sf0001}/pages.parquet").select("page_id", "html").collect()
+    payloads = {p.page_id: (p.html or "").encode() for p in pages}
+    first = {}
+    for page_id in sorted(payloads):
+        first.setdefault(payloads[page_id], page_id)
+    want = set()
+    for page_id, payload in payloads.items():
+        again = len(payload) >= 100 and first[payload] != page_id
+        digest = hashlib.sha256(payload).hexdigest()
+        want.add((page_id, len(payload), digest, "revisit" if again else "response", first[payload] if again else None))
+    got = [tuple(r) for r in warc.archived_pages(spark, sf0001).collect()]
+    assert len(got) == len(pages) and set(got) == want
+
+
 @pytest.mark.parametrize("url, key", [
     ("http://www.a.org/p?x=1#f", "org,a,www)/p?x=1"), ("https://A.org:443", "org,a)/"), ("ftp://a.org:21/", "org,a:21)/"), (None, ""), ("no url", "no url"),
 ])
