@@ -14,8 +14,8 @@ from streamtally.sources.sinks import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in one of the languages that the labelled documents have."""
-    return docs.where(language_id.is_identified(spark, language_id.learn_filters(docs)))
+    """Documents whose text is in one of the languages that the labelled documents have; unlabelled ones get theirs as label."""
+    return language_id.with_known_language(docs, language_id.learn_filters(docs))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -188,16 +188,21 @@ def identify(df: DataFrame, filters: LanguageFilters, *keep: str) -> DataFrame:
     return source.mapInPandas(run, schema)
 
 
-def is_identified(spark: SparkSession, filters: LanguageFilters, text: str = "text") -> Column:
-    """Whether a text's language is known and its score at least ``MIN_SCORE``."""
-    shared = spark.sparkContext.broadcast(filters)
+def with_known_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
+    """The rows of ``docs`` whose text is in a known language with a score of at least ``MIN_SCORE``.
 
-    @F.pandas_udf("boolean")
-    def identified(texts: pd.Series) -> pd.Series:
+    A null ``lang`` is replaced by that language; all else stays as it is.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+
+    @F.pandas_udf("string")
+    def known(texts: pd.Series) -> pd.Series:
         lang, score = shared.value.predict(list(texts))
-        return pd.Series([x != UNKNOWN and s >= MIN_SCORE for x, s in zip(lang, score, strict=True)], dtype="bool")
+        return pd.Series([x if x != UNKNOWN and s >= MIN_SCORE else None for x, s in zip(lang, score, strict=True)], dtype="object")
 
-    return identified(text)
+    # Marked as not repeatable so that Spark reads each text once, not once for the filter and once for the column.
+    found = docs.select(F.struct("*").alias("row"), known.asNondeterministic()("text").alias("found")).where("found is not null")
+    return found.select(F.col("row").withField("lang", F.coalesce("row.lang", "found")).alias("row")).select("row.*")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

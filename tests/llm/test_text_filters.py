@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from streamtally.llm import language_id, links, mixing, near_duplicates, quality
 
@@ -20,6 +21,7 @@ def words(seed: int, n: int, syllables: str) -> str:
 
 
 ONE, OTHER = "th er ing on an ea", "sch ung keit ein ber zu"
+MANY = " ".join(a + b for a in "bdfklmnrst" for b in "aeiou")
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +65,8 @@ def test_base_counts():
 def test_byte_model_is_a_distribution():
     text = words(1, 400, ONE).encode()
     grams = np.concatenate([g for g, _, _ in quality.gram_blocks([text], 3)])
-    model = quality.fit_model(*np.unique(grams, return_counts=True))
+    longest = quality.GramCounts.complete(*np.unique(grams, return_counts=True))
+    model = quality.fit_model(longest, longest.shorter(2), order=3)
     for context in (b"th", b"er", b"zz"):
         start = np.uint32(int.from_bytes(context, "big") << 8)
         assert np.exp(-model.surprise(start + np.arange(256, dtype=np.uint32))).sum() == pytest.approx(1, abs=1e-6)
@@ -183,3 +186,45 @@ def test_mix_keeps_every_row(docs):
     assert len(rows) == docs.count() == len({r.mix_position for r in rows})
     assert sorted(mixed.columns) == sorted([*docs.columns, "mix_position"])
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def sentences(seed: int, n: int, order: random.Random | None = None) -> str:
+    """Made-up sentences; with ``order`` their words are shuffled."""
+    rng = random.Random(seed)
+    text = " ".join(words(rng.random(), rng.randint(4, 10), MANY).capitalize() + "." for _ in range(n))
+    return " ".join(order.sample(text.split(), text.count(" ") + 1)) if order else text
+
+
+@pytest.mark.parametrize("size", [12, 120])
+def test_disordered_and_monotonous_texts_are_rejected(spark, size):
+    order = random.Random(1)
+    rows = [(i, sentences(i, 60), "aa") for i in range(size)]
+    rows += [(1000 + i, sentences(i, 60, order), "aa") for i in range(size // 10)]
+    rows += [(2000, " ".join(order.choices(["tila", "tane", "mido"], k=300)), "aa")]
+    got = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), keep=["doc_id"]).collect()
+    verdicts = {r.row.doc_id: r.verdict for r in got}
+    assert not any(v.base_failed for v in verdicts.values())
+    assert {i for i, v in verdicts.items() if v.kept} == set(range(size))
+    assert verdicts[2000].perplexity < verdicts[2000].low
+    assert all(v.perplexity > v.high for i, v in verdicts.items() if 1000 <= i < 2000)
+
+
+def test_rare_grams_are_left_to_shorter_ones(spark, monkeypatch):
+    rows = spark.createDataFrame([(sentences(i, 60),) for i in range(20)], "text string")
+    full = quality.learn_model(rows)
+    monkeypatch.setattr(quality, "MODEL_GRAMS", 500)
+    small = quality.learn_model(rows)
+    assert len(small.grams[-1]) <= 500 < len(full.grams[-1])
+    start = np.uint32(int.from_bytes(b"ing", "big") << 8)
+    for model in (full, small):
+        assert np.exp(-model.surprise(start + np.arange(256, dtype=np.uint32))).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_known_language_fills_missing_labels(docs):
+    filters = language_id.learn_filters(docs.where("doc_id % 3 = 0"))
+    unlabelled = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang")))
+    got = language_id.with_known_language(unlabelled, filters)
+    assert got.columns == docs.columns
+    langs = {r.doc_id: r.lang for r in got.collect()}
+    assert all(langs[i] == ("aa" if i % 2 else "bb") for i in range(160))
+    assert not {900, 901, 902} & set(langs)
