@@ -61,8 +61,9 @@ def near_words(words: DataFrame) -> DataFrame:
         F.col("word"), s, F.sequence(F.lit(1), F.col("length") - s + 1)
     )))
     gram = sized.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("length").alias("other_length"), F.explode(grams).alias("key"))
-    # Each pair is looked for once, from its first word.
-    pairs = chunked.join(gram, "key").where(
+    # Each pair is looked for once, from its first word. A word has many grams, so they are
+    # merged: Spark judges them by the size of the words alone and would broadcast them all.
+    pairs = chunked.join(gram.hint("merge"), "key").where(
         (F.col("word") < F.col("other")) & (F.abs(F.col("length") - F.col("other_length")) <= 1)
         & (F.levenshtein("word", "other", 1) == 1)
     ).select("word", "n", "other", "other_n").dropDuplicates(["word", "other"])
@@ -86,14 +87,14 @@ def spelling_variants(occurrences: DataFrame) -> DataFrame:
     best = near_words(words).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("n")).alias("less"), "near")).alias("best")
     )
-    joined = words.join(best, "word", "left").withColumn("best_n", -F.col("best.less"))
+    joined = words.join(best.hint("merge"), "word", "left").withColumn("best_n", -F.col("best.less"))
     leads = F.col("best_n") >= LEAD * F.col("n")
     forms = materialize(spark, joined.select(
         "word", F.when(leads, F.col("best.near")).alias("form"), "n",
         F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"), F.when(leads, F.col("best_n")).alias("form_n"),
     ), "spelling-forms")
     roots = _roots(forms.where("form IS NOT NULL").select("word", F.col("form").alias("root")))
-    return forms.join(roots, "word", "left").select(
+    return forms.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
 
@@ -105,7 +106,7 @@ def _roots(links: DataFrame) -> DataFrame:
     """
     while True:
         onward = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        links = materialize(links.sparkSession, links.join(onward, "root", "left").select(
+        links = materialize(links.sparkSession, links.join(onward.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")
         ), "spelling-roots")
         if links.where("moved").isEmpty():

@@ -58,3 +58,12 @@ def test_runs_of_letters(spark):
     docs = spark.createDataFrame([(1, "Abc-ÀÉx 12 Ωy"), (2, None), (3, "")], "doc_id long, text string")
     assert [(r.doc_id, r.word) for r in letter_runs(docs, "doc_id").collect()] == [(1, "abc"), (1, "ÀÉx"), (1, "y")]
     assert spelling_variants(letter_runs(docs.limit(0))).count() == 0
+
+
+def test_grams_are_not_broadcast(spark):
+    words = spark.createDataFrame([("sample", 9), ("samples", 5), ("simple", 7)], "word string, n long")
+    found = near_words(words)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.word, r.near) for r in found.collect()} == {
+        ("sample", "samples"), ("samples", "sample"), ("sample", "simple"), ("simple", "sample")
+    }
