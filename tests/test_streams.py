@@ -8,6 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from streamtally.operators import windows as W
 from streamtally.plans import messages, streams
 from streamtally.plans import words as WP
 from streamtally.streaming import runner as S
@@ -268,3 +269,22 @@ def test_stream_jobs_take_a_streaming_frame(spark, odd):
     got, want = (spark_rows(streams.batch_word_count(spark, source)) for source in (live("text_lines"), odd))
     assert sorted(map(str, got)) == sorted(map(str, want))
     assert messages.string_topic_reader(spark, live("string_messages")).count() == messages.string_topic_reader(spark, odd).count()
+
+
+def test_sliding_counts_store_each_word_once(spark, odd, scratch):
+    result = streams.sliding_word_count(spark, odd, work=scratch)
+    stored = spark.read.parquet(os.path.join(scratch, "output", "batch_id=0")).agg({"n": "sum"}).first()[0]
+    assert result.agg({"n": "sum"}).first()[0] == 5 * stored
+    emitted = os.path.join(scratch, "emitted", "batch_id=0")
+    assert all(f.endswith(".json.gz") for f in os.listdir(emitted) if f.startswith("part-"))
+    assert spark.read.json(emitted).agg({"n": "sum"}).first()[0] == 5 * stored
+
+
+@pytest.mark.parametrize("size,slide", [("16 seconds", "8 seconds"), ("10 seconds", "4 seconds"), ("5 seconds", None)])
+def test_gathered_windows_equal_windows_and_shuffle_once(spark, size, slide):
+    rows = spark.range(-500, 3000).selectExpr("timestamp_millis(id * 777) AS ts", "id % 3 AS k")
+    keys = ["window_start", "window_end", "k"]
+    found = W.gathered_windows(rows, "ts", size, slide, ["k"], 3500).groupBy(*keys, "stretch").count().drop("stretch")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    expected = W.with_window(rows, "ts", size, slide).groupBy(*keys).count()
+    assert sorted(found.collect()) == sorted(expected.collect())
