@@ -288,3 +288,10 @@ def test_gathered_windows_equal_windows_and_shuffle_once(spark, size, slide):
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     expected = W.with_window(rows, "ts", size, slide).groupBy(*keys).count()
     assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_lines_of_one_file_are_parsed_by_many_tasks(spark, odd, monkeypatch):
+    plans, append = [], S.run_append
+    monkeypatch.setattr(S, "run_append", lambda df, *a: (plans.append(df._jdf.queryExecution().logical().toString()), append(df, *a)))
+    streams.watermarked_tagged_counts(spark, odd)
+    assert "RepartitionByExpression [line_id" in plans[0]
