@@ -70,23 +70,22 @@ def _vocabulary() -> list[str]:
 
 
 def tokens(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``n_words`` and, where an anchor occurs, its lower-case ``words`` (else null)."""
+    """``docs`` with ``n_words``, the template words it holds (``own``) and, where an anchor occurs, its lower-case ``words`` (else null)."""
     text = F.coalesce("text", F.lit(""))
     anchored = text.rlike("(?i)" + "|".join(ANCHORS))
     found = F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0))
     return docs.withColumns({
-        "n_words": F.regexp_count(text, F.lit(WORD)).cast("long"),
+        "n_words": F.size(found).cast("long"),
+        "own": F.array_intersect(found, F.array(*[F.lit(w) for w in _vocabulary()])),
         "words": F.when(anchored, found),
     })
 
 
 def word_weights(found: DataFrame) -> dict[str, float]:
-    """Inverse document frequency of every template word among the documents with an anchor."""
-    vocabulary = F.array(*[F.lit(w) for w in _vocabulary()])
-    own = found.where("words is not null").select(F.array_intersect("words", vocabulary).alias("own"))
-    counts = own.select(F.explode("own").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()
+    """Inverse document frequency of every template word among all documents."""
+    counts = found.select(F.explode("own").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()
     seen = {r["word"]: r["n"] for r in counts}
-    total = max(seen.values(), default=1)
+    total = found.count()
     return {w: math.log((total + 1) / (seen.get(w, 0) + 0.5)) for w in _vocabulary()}
 
 

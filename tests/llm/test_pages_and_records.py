@@ -182,3 +182,9 @@ def test_every_key_phrase_holds_an_anchor(spark):
     texts = [(" -- ".join(keys[0].upper().split()),) for _, _, keys in licenses.TEMPLATES] + [("This text is CC BY-SA 4.0 and free.",)]
     found = licenses.tokens(spark.createDataFrame(texts, "text string"))
     assert found.where("words IS NULL").count() == 0
+
+
+def test_weights_count_every_document(spark):
+    texts = [("free software",)] * 3 + [("All rights reserved",), (None,)]
+    weights = licenses.word_weights(licenses.tokens(spark.createDataFrame(texts, "text string")))
+    assert weights["software"] < weights["reserved"] < weights["mozilla"]
