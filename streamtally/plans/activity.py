@@ -186,7 +186,9 @@ def late_row_drops(
     )
     landed = W.with_window(read_table(spark, folder, "record_lines").select("arrival_ts"), "arrival_ts", size, slide)
     landed = landed.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("n_rows"))
-    return landed.join(newest(S.read_partials(spark, out)), ["window_start", "window_end"], "left").select(
+    # There are about as many windows as the time that the lines span, so none of the two is broadcast.
+    counted = newest(S.read_partials(spark, out)).hint("merge")
+    return landed.join(counted, ["window_start", "window_end"], "left").select(
         "window_start", "window_end", "n_rows", (F.col("n_rows") - F.coalesce("n", F.lit(0))).alias("n_dropped")
     )
 

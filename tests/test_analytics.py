@@ -105,6 +105,10 @@ def test_late_row_drops(spark, scratch):
     assert got == {-8: (2, 1), 0: (2, 1), 88: (1, 0), 96: (1, 0), 192: (2, 0), 200: (2, 0)}
 
 
+def test_late_row_drops_broadcasts_no_windows(spark, odd):
+    assert "Broadcast" not in activity.late_row_drops(spark, odd)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_metric_flags_are_outliers(spark, odd):
     flagged = anomalies.metric_anomaly_flags(spark, odd).collect()
     assert all(r.flagged and ((r.cpu_score or 0) > 6 or (r.mem_score or 0) > 6) for r in flagged)
