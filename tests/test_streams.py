@@ -280,6 +280,13 @@ def test_sliding_counts_store_each_word_once(spark, odd, scratch):
     assert spark.read.json(emitted).agg({"n": "sum"}).first()[0] == 5 * stored
 
 
+def test_sliding_tagged_counts_store_each_record_once(spark, odd, scratch):
+    result = streams.sliding_tagged_word_count(spark, odd, work=scratch)
+    stored = spark.read.parquet(os.path.join(scratch, "output", "batch_id=0"))
+    assert stored.count() == spark.read.parquet(f"{odd}/record_lines.parquet").count()
+    assert result.agg({"n": "sum"}).first()[0] == 2 * stored.selectExpr("sum(size(words))").first()[0]
+
+
 @pytest.mark.parametrize("size,slide", [("16 seconds", "8 seconds"), ("10 seconds", "4 seconds"), ("5 seconds", None)])
 def test_gathered_windows_equal_windows_and_shuffle_once(spark, size, slide):
     rows = spark.range(-500, 3000).selectExpr("timestamp_millis(id * 777) AS ts", "id % 3 AS k")
