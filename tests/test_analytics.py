@@ -105,8 +105,10 @@ def test_late_row_drops(spark, scratch):
     assert got == {-8: (2, 1), 0: (2, 1), 88: (1, 0), 96: (1, 0), 192: (2, 0), 200: (2, 0)}
 
 
-def test_late_row_drops_broadcasts_no_windows(spark, odd):
-    assert "Broadcast" not in activity.late_row_drops(spark, odd)._jdf.queryExecution().executedPlan().toString()
+def test_late_row_drops_broadcasts_no_windows(spark, scratch):
+    rows = spark.range(3).selectExpr("id AS line_id", "'s' AS source", "timestamp_seconds(1700000000 + 60 * id) AS arrival_ts", "'data=x' AS line")
+    rows.coalesce(1).write.parquet(os.path.join(scratch, "record_lines.parquet"))
+    assert "Broadcast" not in activity.late_row_drops(spark, scratch)._jdf.queryExecution().executedPlan().toString()
 
 
 def test_metric_flags_are_outliers(spark, odd):

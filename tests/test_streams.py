@@ -271,20 +271,33 @@ def test_stream_jobs_take_a_streaming_frame(spark, odd):
     assert messages.string_topic_reader(spark, live("string_messages")).count() == messages.string_topic_reader(spark, odd).count()
 
 
-def test_sliding_counts_store_each_word_once(spark, odd, scratch):
-    result = streams.sliding_word_count(spark, odd, work=scratch)
-    stored = spark.read.parquet(os.path.join(scratch, "output", "batch_id=0")).agg({"n": "sum"}).first()[0]
-    assert result.agg({"n": "sum"}).first()[0] == 5 * stored
-    emitted = os.path.join(scratch, "emitted", "batch_id=0")
+def _write_lines(spark, folder, name, lines):
+    """Lines made up for the test, five seconds apart."""
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    rows = rows.selectExpr("line_id", "'s' AS source", "timestamp_seconds(1700000000 + 5 * line_id) AS arrival_ts", "line")
+    rows.coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def test_sliding_counts_store_each_word_once(spark, scratch):
+    _write_lines(spark, scratch, "text_lines", ["a b a", "", None, "b  c"])
+    work = os.path.join(scratch, "work")
+    result = streams.sliding_word_count(spark, scratch, work=work)
+    stored = spark.read.parquet(os.path.join(work, "output", "batch_id=0"))
+    assert stored.agg({"n": "sum"}).first()[0] == 7
+    assert result.agg({"n": "sum"}).first()[0] == 5 * 7
+    emitted = os.path.join(work, "emitted", "batch_id=0")
     assert all(f.endswith(".json.gz") for f in os.listdir(emitted) if f.startswith("part-"))
-    assert spark.read.json(emitted).agg({"n": "sum"}).first()[0] == 5 * stored
+    assert spark.read.json(emitted).agg({"n": "sum"}).first()[0] == 5 * 7
 
 
-def test_sliding_tagged_counts_store_each_record_once(spark, odd, scratch):
-    result = streams.sliding_tagged_word_count(spark, odd, work=scratch)
-    stored = spark.read.parquet(os.path.join(scratch, "output", "batch_id=0"))
-    assert stored.count() == spark.read.parquet(f"{odd}/record_lines.parquet").count()
-    assert result.agg({"n": "sum"}).first()[0] == 2 * stored.selectExpr("sum(size(words))").first()[0]
+@pytest.mark.parametrize("job,words", [(streams.sliding_tagged_word_count, 2 * 4), (streams.batch_tagged_word_count, 3)])
+def test_tagged_counts_store_each_record_once(spark, scratch, job, words):
+    _write_lines(spark, scratch, "record_lines", ["data=x y || secondscounter=1.0", "secondscounter=2.0", None, "data=x"])
+    work = os.path.join(scratch, "work")
+    result = job(spark, scratch, work=work)
+    stored = spark.read.parquet(os.path.join(work, "output", "batch_id=0"))
+    assert sorted(r.line_id for r in stored.collect() if r.words) in ([0, 1, 3], [0, 3])
+    assert result.agg({"n": "sum"}).first()[0] == words
 
 
 @pytest.mark.parametrize("size,slide", [("16 seconds", "8 seconds"), ("10 seconds", "4 seconds"), ("5 seconds", None)])
@@ -297,8 +310,9 @@ def test_gathered_windows_equal_windows_and_shuffle_once(spark, size, slide):
     assert sorted(found.collect()) == sorted(expected.collect())
 
 
-def test_lines_of_one_file_are_parsed_by_many_tasks(spark, odd, monkeypatch):
+def test_lines_of_one_file_are_parsed_by_many_tasks(spark, scratch, monkeypatch):
+    _write_lines(spark, scratch, "record_lines", ["data=x y", "data=x"])
     plans, append = [], S.run_append
     monkeypatch.setattr(S, "run_append", lambda df, *a: (plans.append(df._jdf.queryExecution().logical().toString()), append(df, *a)))
-    streams.watermarked_tagged_counts(spark, odd)
+    streams.watermarked_tagged_counts(spark, scratch)
     assert "RepartitionByExpression [line_id" in plans[0]
