@@ -316,3 +316,17 @@ def test_lines_of_one_file_are_parsed_by_many_tasks(spark, scratch, monkeypatch)
     monkeypatch.setattr(S, "run_append", lambda df, *a: (plans.append(df._jdf.queryExecution().logical().toString()), append(df, *a)))
     streams.watermarked_tagged_counts(spark, scratch)
     assert "RepartitionByExpression [line_id" in plans[0]
+
+
+@pytest.mark.parametrize("job", [streams.sliding_tagged_word_count, streams.batch_tagged_word_count])
+def test_tagged_counts_shuffle_whole_records_unless_a_moment_is_busy(spark, scratch, monkeypatch, job):
+    _write_lines(spark, scratch, "record_lines", ["data=x y x || secondscounter=1.0", "data=", None, "secondscounter=2.0", "data=  y"] * 9)
+    plans, publish = [], S.publish
+    monkeypatch.setattr(S, "publish", lambda df, *a: (plans.append(df._jdf.queryExecution().executedPlan().toString()), publish(df, *a))[1])
+    calm = job(spark, scratch).collect()
+    monkeypatch.setattr(W, "ROWS_PER_TASK", 5)
+    busy = job(spark, scratch).collect()
+    assert sorted(calm) == sorted(busy) and len(calm) > 9
+    # Plans list the last step first.
+    assert plans[0].index("posexplode(") < plans[0].index("Exchange ") and plans[1].index("posexplode(") > plans[1].index("Exchange ")
+    assert [plan.count("Exchange ") for plan in plans] == [1, 1]
